@@ -1,4 +1,3 @@
-import os
 import tempfile
 
 import pytest
@@ -7,15 +6,6 @@ from pyspark.sql import SparkSession
 from metaloom.session import checkpoint_dir
 
 
-def data_root() -> str:
-    """Folder holding sf0.001, sf0.01 and sf0.1 (required environment variable)."""
-    return os.environ["TEST_DATA_DIR"]
-
-
-def sf_dir(scale: str) -> str:
-    return os.path.join(data_root(), scale)
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = (SparkSession.builder.master("local[*]")
