@@ -194,3 +194,62 @@ def scan_paged_until_empty(spark: SparkSession, url: str, schema: T.StructType,
     others = [c for c in schema.fieldNames() if c not in (key, latest_by)]
     best = rows.groupBy(key).agg(F.max(F.struct(latest_by, *others)).alias("_r"))
     return best.select(key, *[F.col(f"_r.{c}").alias(c) for c in schema.fieldNames() if c != key])
+
+
+# --- Per-item detail lookups ------------------------------------------------------
+
+DETAIL_FIELDS = ["guid", "pageType", "publishedAt", "updatedAt", "modelCount", "modelInfos"]
+
+
+def _detail_row(guid: str, page_type: str, doc: dict) -> dict:
+    infos = doc.get("modelInfos")
+    if isinstance(infos, list):
+        infos = [v if isinstance(v, str) else json.dumps(v, sort_keys=True) for v in infos]
+    else:
+        infos = None
+    count = doc.get("modelCount", len(infos) if infos is not None else None)
+    return {"guid": guid, "pageType": page_type,
+            "publishedAt": None if doc.get("publishedAt") is None else str(doc["publishedAt"]),
+            "updatedAt": None if doc.get("updatedAt") is None else str(doc["updatedAt"]),
+            "modelCount": None if count is None else int(count), "modelInfos": infos}
+
+
+def fetch_page_details(pages: DataFrame, url: str, concurrency: int = 10, retries: int = 3,
+                       backoff: float = 1.0, timeout: float = 300,
+                       headers: dict[str, str] | None = None) -> DataFrame:
+    """Look up each page's details at ``url`` (``{page_type}`` and ``{guid}`` placeholders).
+
+    Returns one ``page_details`` row per successful lookup, keyed by guid and
+    lower-cased page type; a failed lookup gives no row, so enrichment leaves
+    that page unchanged. Each task runs up to ``concurrency`` requests at once,
+    so the total is bounded by partitions times ``concurrency``; pages without
+    a guid or type are not looked up.
+    """
+    import pandas as pd
+    from concurrent.futures import ThreadPoolExecutor
+
+    spark = pages.sparkSession
+    register(spark)
+    hdrs = dict(headers or {})
+
+    def one(key):
+        guid, page_type = key
+        try:
+            doc = fetch_page(url.format(page_type=page_type, guid=guid), hdrs, retries, backoff,
+                             timeout)
+        except Exception:
+            return None
+        return _detail_row(guid, page_type, doc) if isinstance(doc, dict) else None
+
+    def lookup(batches):
+        with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
+            for pdf in batches:
+                keys = list(zip(pdf["guid"], pdf["pageType"]))
+                found = [r for r in pool.map(one, keys) if r is not None]
+                yield pd.DataFrame(found, columns=DETAIL_FIELDS)
+
+    keys = (pages.select("guid", F.lower("pageType").alias("pageType"))
+            .where(F.col("guid").isNotNull() & F.col("pageType").isNotNull())
+            .dropDuplicates(["guid", "pageType"]))
+    return keys.mapInPandas(lookup, "guid string, pageType string, publishedAt string, "
+                                    "updatedAt string, modelCount long, modelInfos array<string>")

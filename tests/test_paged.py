@@ -69,3 +69,28 @@ def test_until_empty_keeps_latest_repeat(spark, scratch):
     df = scan_paged_until_empty(spark, url, SCHEMA, key="guid", page_size=2, lanes=2,
                                 latest_by="n", retries=0)
     assert sorted((r["guid"], r["n"]) for r in df.collect()) == [("a", 5), ("b", 1)]
+
+
+def test_detail_lookup_hits_misses_and_failures(spark, scratch):
+    from metaloom.operators.hierarchy import enrich_pages
+    from metaloom.sources.paged import fetch_page_details
+
+    # Detail documents made up for the test; p3 has none, so its lookup fails.
+    os.makedirs(f"{scratch}/board")
+    with open(f"{scratch}/board/p1.json", "w") as fh:
+        json.dump({"publishedAt": "2023-01-01T00:00:00Z", "modelInfos": [{"id": 1}]}, fh)
+    with open(f"{scratch}/board/p2.json", "w") as fh:
+        json.dump({"updatedAt": 1672531200000}, fh)
+    pages = spark.createDataFrame(
+        [("p1", "a", "BOARD"), ("p2", "a", "board"), ("p3", "a", "BOARD"), ("p4", "a", None),
+         ("p1", "a", "BOARD")],
+        "guid string, appGuid string, pageType string")
+    details = fetch_page_details(pages, "file://" + scratch + "/{page_type}/{guid}.json",
+                                 concurrency=3, retries=0)
+    got = {r["guid"]: tuple(r) for r in details.collect()}
+    assert got == {"p1": ("p1", "board", "2023-01-01T00:00:00Z", None, 1, ['{"id": 1}']),
+                   "p2": ("p2", "board", None, "1672531200000", None, None)}
+    enriched = {r["guid"]: (r["createdAt"], r["matched"])
+                for r in enrich_pages(pages.dropDuplicates(), details).collect()}
+    assert enriched == {"p1": ("2023-01-01T00:00:00Z", True), "p2": (None, True),
+                        "p3": (None, False), "p4": (None, False)}

@@ -66,3 +66,17 @@ def test_stale_watch_agrees_with_batch_at_final_watermark(spark, scratch):
     assert set(got) <= set(expected)
     for name, when in got.items():
         assert abs((when - expected[name]) / dt.timedelta(milliseconds=1)) < 1
+
+
+def test_stale_watch_in_one_batch_equals_batch_form(spark, scratch):
+    updates = read_table(spark, sf_dir("sf0.001"), "table_updates")
+    updates.coalesce(1).write.parquet(f"{scratch}/landing")
+    query = start_stale_watch(read_update_stream(spark, f"{scratch}/landing"),
+                              f"{scratch}/stale", f"{scratch}/ckpt")
+    query.awaitTermination()
+    as_of_ms = iso_literal_millis(query.lastProgress["eventTime"]["watermark"])
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/stale")
+                 .select("qualified_name", "last_update_time").collect())
+    batch = rn.stale_from_updates(rn.latest_table_updates(updates), as_of_ms, 30)
+    assert got == sorted(tuple(r) for r in batch.select("qualified_name", "last_update_time").collect())
+    assert got
