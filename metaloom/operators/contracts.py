@@ -137,3 +137,57 @@ def column_entity_contract() -> Contract:
         ColumnRule("customAttributes.is_autoincrement", text, nullable=False,
                    isin=("YES", "NO")),
     ), min_rows=1)
+
+
+def _common(relational: bool) -> tuple[ColumnRule, ...]:
+    text = "string"
+    names = ("tenant_id", "connector_name") if relational else ("tenantId", "connectorName")
+    return (
+        ColumnRule("status", text, nullable=False, isin=("ACTIVE",)),
+        ColumnRule("attributes.name", text, nullable=False),
+        ColumnRule("attributes.qualifiedName", text, nullable=False),
+        ColumnRule("attributes.connectionQualifiedName", text, nullable=False),
+        ColumnRule(f"attributes.{names[0]}", text, nullable=False),
+        ColumnRule(f"attributes.{names[1]}", text, nullable=False),
+    )
+
+
+def entity_contracts() -> dict[str, Contract]:
+    """What each stored entity type must look like, by type name of its dataset."""
+    text = "string"
+    return {
+        "DATABASE": Contract("DATABASE", (
+            ColumnRule("typeName", text, nullable=False, isin=("DATABASE",)), *_common(True),
+        ), min_rows=1),
+        "SCHEMA": Contract("SCHEMA", (
+            ColumnRule("typeName", text, nullable=False, isin=("SCHEMA",)), *_common(True),
+            ColumnRule("attributes.databaseName", text, nullable=False),
+            ColumnRule("attributes.tableCount", "bigint", coerce=True),
+            ColumnRule("attributes.viewCount", "bigint", coerce=True),
+        ), min_rows=1),
+        "TABLE": Contract("TABLE", (
+            ColumnRule("typeName", text, nullable=False),
+            *_common(True),
+            ColumnRule("attributes.databaseName", text, nullable=False),
+            ColumnRule("attributes.schemaName", text, nullable=False),
+            ColumnRule("customAttributes.isPartitioned", "boolean", nullable=False),
+        ), min_rows=1),
+        "COLUMN": column_entity_contract(),
+        "APP": Contract("APP", (
+            ColumnRule("typeName", text, nullable=False, isin=("APP",)), *_common(False),
+            ColumnRule("attributes.sourceId", text, nullable=False),
+            ColumnRule("attributes.connectionName", text, nullable=False),
+            ColumnRule("attributes.description", text, required=False),
+        ), min_rows=1),
+        "PAGE": Contract("PAGE", (
+            ColumnRule("typeName", text, nullable=False, isin=("PAGE",)), *_common(False),
+            ColumnRule("attributes.sourceId", text, nullable=False),
+            ColumnRule("attributes.connectionName", text, nullable=False),
+            ColumnRule("attributes.appQualifiedName", text, nullable=False),
+            ColumnRule("attributes.pageType", text, required=False),
+            ColumnRule("attributes.sourceCreatedAt", "bigint", coerce=True, required=False),
+            ColumnRule("attributes.sourceUpdatedAt", "bigint", coerce=True, required=False),
+            ColumnRule("attributes.app.typeName", text, nullable=False, isin=("APP",)),
+            ColumnRule("attributes.app.uniqueAttributes.qualifiedName", text, nullable=False),
+        ), min_rows=1),
+    }

@@ -25,7 +25,7 @@ DEFAULT_CONN = "default/planning/1704153600"
 
 def _ctx(conn: str, tenant: str) -> ent.RunContext:
     return ent.RunContext(connection_qualified_name=conn, tenant_id=tenant,
-                          connector_name="planning")
+                          connector_name="planning", connection_name="planning")
 
 
 def _apps(spark, tables_dir):
