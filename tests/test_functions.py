@@ -91,3 +91,11 @@ def test_selection_parsing():
 
 def test_literal_parsing():
     assert iso_literal_millis("2024-02-01T00:00:00Z") == 1706745600000
+
+
+def test_command_line_lists_jobs():
+    from metaloom.__main__ import jobs
+
+    names = jobs()
+    assert {"crawl_sql_catalog", "audit_freshness", "export_runs", "stream_run_archive"} <= set(names)
+    assert "run_sql_crawl" not in names
