@@ -105,3 +105,8 @@ def stale_from_updates(spark: SparkSession, tables_dir: str, as_of: str = DEFAUL
                                                               "received_at", "source"))
     return rn.stale_from_updates(latest, iso_literal_millis(as_of), threshold_days)
 
+
+
+def workflow_health_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily health per workflow type: runs by latest status, retries and durations."""
+    return rn.workflow_health_daily(rn.latest_run_status(_runs(spark, tables_dir)))
