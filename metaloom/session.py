@@ -15,13 +15,20 @@ from pyspark.sql import SparkSession
 
 WORK_DIR_CONF = "spark.metaloom.workDir"
 
-# Settings the jobs are designed for: adaptive execution (runtime broadcast of
-# small join sides, skew splitting, partition coalescing) and UTC session time.
+# Settings the jobs are designed for. Adaptive execution re-plans joins from
+# measured shuffle sizes: a side is broadcast only when its materialized size is
+# under the runtime threshold (a checked size, not an estimate), skewed
+# partitions are split, and small ones coalesced toward the advisory size.
+# Scan splits and shuffle targets of 256 MB keep tasks large enough for a
+# thousand-executor cluster without exceeding executor memory.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "static",
     "spark.ui.enabled": "false",
