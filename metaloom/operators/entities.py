@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -50,24 +51,52 @@ def _leaf(value: Leaf) -> Column:
     return value if isinstance(value, Column) else F.expr(value)
 
 
-def _build(spec: Spec) -> list[Column]:
+def _resolvable(src: DataFrame, column: Column) -> bool:
+    """Whether ``column`` resolves against ``src`` (plan analysis only, no job)."""
+    try:
+        src.select(column).schema
+        return True
+    except AnalysisException as exc:
+        if "UNRESOLVED_COLUMN" in (exc.getCondition() or "") or "UNRESOLVED_COLUMN" in str(exc):
+            return False
+        raise
+
+
+def _build(spec: Spec, src: DataFrame | None) -> list[Column]:
     cols = []
     for key, value in spec.items():
         if isinstance(value, Mapping):
             if value:
-                cols.append(F.struct(*_build(value)).alias(key))
+                cols.append(F.struct(*_build(value, src)).alias(key))
             else:
                 # Parquet cannot store an empty struct; an empty map stands in.
                 cols.append(F.create_map().cast("map<string,string>").alias(key))
         else:
-            cols.append(_leaf(value).alias(key))
+            leaf = _leaf(value)
+            if src is not None and not _resolvable(src, leaf):
+                leaf = F.lit(None).cast("string")
+            cols.append(leaf.alias(key))
     return cols
 
 
-def apply_mapping(raw: DataFrame, spec: Spec, ctx: RunContext | None = None) -> DataFrame:
-    """Project ``raw`` into the nested shape of ``spec``."""
+def apply_mapping(raw: DataFrame, spec: Spec, ctx: RunContext | None = None,
+                  missing_as_null: bool = True) -> DataFrame:
+    """Project ``raw`` into the nested shape of ``spec``.
+
+    With ``missing_as_null`` a leaf whose source columns are absent from
+    ``raw`` yields null (as text) instead of failing, so one mapping serves
+    sources that omit optional fields. Other analysis errors still raise.
+    """
     src = raw.withColumn("ctx", ctx.column()) if ctx is not None else raw
-    return src.select(*_build(spec))
+    out = src.select(*_build(spec, None))
+    if not missing_as_null:
+        return out
+    try:
+        out.schema
+        return out
+    except AnalysisException:
+        # Some leaf does not resolve: check leaf by leaf (analysis only).
+        return src.select(*_build(spec, src))
 
 
 # --- Relational source --------------------------------------------------------
