@@ -88,10 +88,10 @@ def apply_mapping(raw: DataFrame, spec: Spec, ctx: RunContext | None = None,
     sources that omit optional fields. Other analysis errors still raise.
     """
     src = raw.withColumn("ctx", ctx.column()) if ctx is not None else raw
-    out = src.select(*_build(spec, None))
     if not missing_as_null:
-        return out
+        return src.select(*_build(spec, None))
     try:
+        out = src.select(*_build(spec, None))
         out.schema
         return out
     except AnalysisException:
