@@ -103,6 +103,7 @@ def test_limit_per_owner_equals_brute_force(spark):
 
 
 def test_owner_digest_greeting_fallbacks(spark):
+    # Users and names below are made up for the test.
     findings = spark.createDataFrame(
         [("u1", "a"), ("u1", "b"), ("u2", "c"), ("ghost", "d")], "owner string, guid string")
     users = spark.createDataFrame(
