@@ -9,6 +9,7 @@ root is given, under a fresh folder in the session's shared work folder.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -257,18 +258,22 @@ def run_sql_crawl(spark: SparkSession, tables_dir: str, root: str,
         "column": rel.extract_columns(columns, scope, ordered=False)
         .sortWithinPartitions("table_schema", "table_name", "ordinal_position"),
     }
-    stats = [write_raw(df, root, name) for name, df in extracted.items()]
-
-    flat = []
-    for name in RELATIONAL_TYPES:
+    def crawl_type(name: str) -> tuple[list[WriteStats], DataFrame]:
+        landed = write_raw(extracted[name], root, name)
         raw = scan_raw(spark, root, name, extracted[name].schema)
         good, bad = ent.split_rejects(ent.to_entities(raw, name, ctx))
-        stats.append(write_entities(good, root, name.upper()))
-        stats.append(write_raw(bad, root, f"rejects_{name}"))
+        written = write_entities(good, root, name.upper())
+        rejected = write_raw(bad, root, f"rejects_{name}")
         stored = read_entities(spark, root, name.upper(), good.schema)
-        flat.append(ent.flatten(stored, ent.FLAT_RELATIONAL))
-    result = flat[0]
-    for df in flat[1:]:
+        return [landed, written, rejected], ent.flatten(stored, ent.FLAT_RELATIONAL)
+
+    # The four types are independent branches: submit their jobs concurrently
+    # and let the scheduler share the cluster between them.
+    with ThreadPoolExecutor(max_workers=len(RELATIONAL_TYPES)) as pool:
+        outcomes = list(pool.map(crawl_type, RELATIONAL_TYPES))
+    stats = [s for written, _ in outcomes for s in written]
+    result = outcomes[0][1]
+    for _, df in outcomes[1:]:
         result = result.unionByName(df)
 
     stats_df = spark.createDataFrame(

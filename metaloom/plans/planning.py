@@ -7,6 +7,8 @@ and ``page_details`` as Parquet (the raw listings as paged from the API; see
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -164,18 +166,29 @@ def run_rest_crawl(spark: SparkSession, tables_dir: str, root: str, ctx: ent.Run
     apps = selected_apps(_apps(spark, tables_dir), selection)
     stats = [write_raw(apps, root, "app")]
     raw_apps = scan_raw(spark, root, "app", apps.schema)
-    pages = selected_pages(_pages(spark, tables_dir), raw_apps,
-                           read_table(spark, tables_dir, "page_details"), selection)
-    stats.append(write_raw(pages, root, "page"))
-    raw_pages = scan_raw(spark, root, "page", pages.schema)
 
-    flat = []
-    for typename, raw in (("APP", raw_apps), ("PAGE", raw_pages)):
+    def entities(typename: str, raw: DataFrame) -> tuple[list, DataFrame]:
         good, bad = ent.split_rejects(ent.to_entities(raw, typename, ctx))
-        stats.append(write_entities(good, root, typename))
-        stats.append(write_raw(bad, root, f"rejects_{typename.lower()}"))
-        flat.append(ent.flatten(read_entities(spark, root, typename, good.schema),
-                                ent.FLAT_PLANNING))
+        written = [write_entities(good, root, typename),
+                   write_raw(bad, root, f"rejects_{typename.lower()}")]
+        stored = read_entities(spark, root, typename, good.schema)
+        return written, ent.flatten(stored, ent.FLAT_PLANNING)
+
+    def page_branch() -> tuple[list, DataFrame]:
+        pages = selected_pages(_pages(spark, tables_dir), raw_apps,
+                               read_table(spark, tables_dir, "page_details"), selection)
+        landed = write_raw(pages, root, "page")
+        written, flat = entities("PAGE", scan_raw(spark, root, "page", pages.schema))
+        return [landed, *written], flat
+
+    # Once the apps have landed, the app entities and the whole page branch are
+    # independent: submit their jobs concurrently.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        app_future = pool.submit(entities, "APP", raw_apps)
+        page_future = pool.submit(page_branch)
+        (app_stats, app_flat), (page_stats, page_flat) = app_future.result(), page_future.result()
+    stats += app_stats + page_stats
+    flat = [app_flat, page_flat]
     spark.createDataFrame(
         [(s.typename, s.path, s.record_count, s.file_count) for s in stats],
         "typename string, path string, record_count bigint, file_count bigint",
