@@ -45,11 +45,30 @@ def make_dirs(spark: SparkSession, path: str) -> str:
     return path
 
 
-def data_files(spark: SparkSession, path: str, fmt: str, schema: T.StructType) -> list[str]:
-    """Data files of a written dataset (listing only; no data is read)."""
-    if not path_exists(spark, path):
+def list_data_files(spark: SparkSession, path: str) -> list[str]:
+    """Files under ``path`` that a reader would read, found by listing folders.
+
+    Names starting with ``_`` or ``.`` (commit markers, checksums, temporary
+    folders), and everything below such a folder, are skipped, as Spark's file
+    index does. This is a file-system listing on the driver, one call per
+    folder, and reads no data.
+    """
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
         return []
-    return spark.read.schema(schema).format(fmt).load(path).inputFiles()
+    found, folders = [], [root]
+    while folders:
+        for status in fs.listStatus(folders.pop()):
+            child = status.getPath()
+            if child.getName().startswith(("_", ".")):
+                continue
+            if status.isDirectory():
+                folders.append(child)
+            else:
+                found.append(child.toString())
+    return found
 
 
 def _observed(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
@@ -73,7 +92,7 @@ def write_raw(df: DataFrame, root: str, typename: str) -> WriteStats:
     observed, obs = _observed(df, f"raw_{typename}")
     observed.write.mode("overwrite").parquet(path)
     rows = int(obs.get.get("rows", 0))
-    return WriteStats(typename, path, rows, len(data_files(spark, path, "parquet", df.schema)))
+    return WriteStats(typename, path, rows, len(list_data_files(spark, path)))
 
 
 def write_entities(df: DataFrame, root: str, typename: str,
@@ -91,7 +110,7 @@ def write_entities(df: DataFrame, root: str, typename: str,
      .option("maxRecordsPerFile", max_records_per_file)
      .json(path))
     rows = int(obs.get.get("rows", 0))
-    return WriteStats(typename, path, rows, len(data_files(spark, path, "json", df.schema)))
+    return WriteStats(typename, path, rows, len(list_data_files(spark, path)))
 
 
 def read_entities(spark: SparkSession, root: str, typename: str,
@@ -113,7 +132,7 @@ def write_findings(findings: DataFrame, root: str) -> WriteStats:
     observed, obs = _observed(findings.hint("rebalance", "owner"), "findings")
     observed.write.mode("overwrite").partitionBy("owner").json(root)
     rows = int(obs.get.get("rows", 0))
-    return WriteStats("findings", root, rows, len(data_files(spark, root, "json", findings.schema)))
+    return WriteStats("findings", root, rows, len(list_data_files(spark, root)))
 
 
 def merge_findings(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
