@@ -20,6 +20,7 @@ from metaloom.operators.preflight import preflight_rest_catalog as _preflight
 from metaloom.plans.catalog import CrawlResult
 from metaloom.session import run_folder
 from metaloom.sinks.zones import make_dirs, read_entities, write_entities, write_raw
+from metaloom.sources.paged import fetch_page_details
 from metaloom.sources.tables import read_table, scan_raw
 
 DEFAULT_CONN = "default/planning/1704153600"
@@ -82,6 +83,21 @@ def enrich_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
         "guid", "appGuid", "createdAt", "updatedAt", "modelInfos", "modelCount", "matched")
 
 
+def lookup_page_details(spark: SparkSession, tables_dir: str, detail_url: str,
+                        concurrency: int = 10, retries: int = 3) -> DataFrame:
+    """Live pages enriched from a live detail endpoint instead of stored details.
+
+    ``detail_url`` has ``{page_type}`` and ``{guid}`` placeholders. Each live
+    page's (guid, lower-cased type) is looked up once, in parallel on the
+    executors, and the answers are joined back as ``enrich_pages`` joins
+    stored details; a page whose lookup fails stays unmatched.
+    """
+    pages = hier.live_pages(_pages(spark, tables_dir), ["appGuid", "pageType"])
+    details = fetch_page_details(pages, detail_url, concurrency=concurrency, retries=retries)
+    return hier.enrich_pages(pages, details).select(
+        "guid", "appGuid", "createdAt", "updatedAt", "modelInfos", "modelCount", "matched")
+
+
 def clean_descriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every app's description, cut, stripped of tags and with white space collapsed."""
     return _apps(spark, tables_dir).select(

@@ -28,6 +28,8 @@ from __future__ import annotations
 import json
 import sys
 import time
+import urllib.error
+import urllib.parse
 import urllib.request
 from collections.abc import Iterator
 
@@ -40,9 +42,18 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 FORMAT = "paged_listing"
 
 
+def _permanent(exc: Exception) -> bool:
+    """A failure that asking again cannot fix: a 4xx answer (but 408 and 429), a missing file."""
+    if isinstance(exc, urllib.error.HTTPError):
+        return 400 <= exc.code < 500 and exc.code not in (408, 429)
+    if isinstance(exc, urllib.error.URLError):
+        return isinstance(exc.reason, FileNotFoundError)
+    return isinstance(exc, (FileNotFoundError, json.JSONDecodeError))
+
+
 def fetch_page(url: str, headers: dict[str, str], retries: int, backoff: float,
                timeout: float) -> dict:
-    """GET one page as JSON, retrying transient failures."""
+    """GET one page as JSON, retrying transient failures with exponential backoff."""
     attempt = 0
     while True:
         try:
@@ -50,9 +61,9 @@ def fetch_page(url: str, headers: dict[str, str], retries: int, backoff: float,
             with urllib.request.urlopen(req, timeout=timeout) as resp:
                 body = resp.read()
             return json.loads(body) if body.strip() else {}
-        except Exception:
+        except Exception as exc:
             attempt += 1
-            if attempt > retries:
+            if attempt > retries or _permanent(exc):
                 raise
             time.sleep(backoff * (2 ** (attempt - 1)))
 
@@ -216,14 +227,21 @@ def _detail_row(guid: str, page_type: str, doc: dict) -> dict:
 
 def fetch_page_details(pages: DataFrame, url: str, concurrency: int = 10, retries: int = 3,
                        backoff: float = 1.0, timeout: float = 300,
-                       headers: dict[str, str] | None = None) -> DataFrame:
+                       headers: dict[str, str] | None = None,
+                       partitions: int | None = None) -> DataFrame:
     """Look up each page's details at ``url`` (``{page_type}`` and ``{guid}`` placeholders).
 
     Returns one ``page_details`` row per successful lookup, keyed by guid and
     lower-cased page type; a failed lookup gives no row, so enrichment leaves
-    that page unchanged. Each task runs up to ``concurrency`` requests at once,
-    so the total is bounded by partitions times ``concurrency``; pages without
-    a guid or type are not looked up.
+    that page unchanged. Both values are percent-encoded into the URL. A
+    missing detail (a 4xx answer or a missing file) is not retried; other
+    failures are, with backoff. Each task runs up to ``concurrency`` requests
+    at once, so the total is bounded by ``partitions`` (default: the
+    cluster's default parallelism) times ``concurrency``. The keys are hash
+    partitioned to exactly that many tasks, which also removes repeats; the
+    count is fixed so adaptive execution does not merge the small key set into
+    one task and serialise the requests. Pages without a guid or type are not
+    looked up.
     """
     import pandas as pd
     from concurrent.futures import ThreadPoolExecutor
@@ -235,8 +253,9 @@ def fetch_page_details(pages: DataFrame, url: str, concurrency: int = 10, retrie
     def one(key):
         guid, page_type = key
         try:
-            doc = fetch_page(url.format(page_type=page_type, guid=guid), hdrs, retries, backoff,
-                             timeout)
+            target = url.format(page_type=urllib.parse.quote(page_type, safe=""),
+                                guid=urllib.parse.quote(guid, safe=""))
+            doc = fetch_page(target, hdrs, retries, backoff, timeout)
         except Exception:
             return None
         return _detail_row(guid, page_type, doc) if isinstance(doc, dict) else None
@@ -248,8 +267,10 @@ def fetch_page_details(pages: DataFrame, url: str, concurrency: int = 10, retrie
                 found = [r for r in pool.map(one, keys) if r is not None]
                 yield pd.DataFrame(found, columns=DETAIL_FIELDS)
 
+    lanes = partitions or spark.sparkContext.defaultParallelism
     keys = (pages.select("guid", F.lower("pageType").alias("pageType"))
             .where(F.col("guid").isNotNull() & F.col("pageType").isNotNull())
+            .repartition(lanes, "guid", "pageType")
             .dropDuplicates(["guid", "pageType"]))
     return keys.mapInPandas(lookup, "guid string, pageType string, publishedAt string, "
                                     "updatedAt string, modelCount long, modelInfos array<string>")

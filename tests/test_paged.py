@@ -94,3 +94,35 @@ def test_detail_lookup_hits_misses_and_failures(spark, scratch):
                 for r in enrich_pages(pages.dropDuplicates(), details).collect()}
     assert enriched == {"p1": ("2023-01-01T00:00:00Z", True), "p2": (None, True),
                         "p3": (None, False), "p4": (None, False)}
+
+
+def test_detail_lookup_quotes_keys_and_does_not_retry_missing(spark, scratch):
+    import time
+
+    from metaloom.sources.paged import fetch_page_details
+
+    # Made-up detail document whose guid needs percent-encoding in a URL.
+    os.makedirs(f"{scratch}/report")
+    with open(f"{scratch}/report/p #5.json", "w") as fh:
+        json.dump({"modelCount": 2, "modelInfos": ["m1", "m2"]}, fh)
+    pages = spark.createDataFrame([("p #5", "Report"), ("gone", "report")],
+                                  "guid string, pageType string")
+    start = time.monotonic()
+    details = fetch_page_details(pages, "file://" + scratch + "/{page_type}/{guid}.json",
+                                 retries=3, backoff=30.0).collect()
+    assert time.monotonic() - start < 30
+    assert [tuple(r) for r in details] == [("p #5", "report", None, None, 2, ["m1", "m2"])]
+
+
+def test_permanent_failures():
+    import urllib.error
+
+    from metaloom.sources.paged import _permanent
+
+    def http(code):
+        return urllib.error.HTTPError("http://x", code, "", {}, None)
+
+    assert _permanent(http(404)) and _permanent(http(403))
+    assert not _permanent(http(429)) and not _permanent(http(503)) and not _permanent(http(408))
+    assert _permanent(urllib.error.URLError(FileNotFoundError("x")))
+    assert not _permanent(urllib.error.URLError(TimeoutError("x")))
