@@ -124,6 +124,10 @@ def select_pages(pages: DataFrame, selection: Selection, spark=None) -> DataFram
     return pages.join(whole, by_app, "left_anti").join(listed, by_page, "left_anti")
 
 
+DETAIL_HIT = "_hit"
+DETAIL_COLUMNS = ["publishedAt", "_d_updated", "modelCount", "modelInfos", DETAIL_HIT]
+
+
 def enrich_pages(pages: DataFrame, details: DataFrame) -> DataFrame:
     """Add creation and update times and model info from the detail lookup.
 
@@ -134,14 +138,22 @@ def enrich_pages(pages: DataFrame, details: DataFrame) -> DataFrame:
     """
     d = details.select(F.col("guid").alias("_d_guid"), F.col("pageType").alias("_d_type"),
                        "publishedAt", F.col("updatedAt").alias("_d_updated"),
-                       "modelCount", "modelInfos", F.lit(True).alias("_hit"))
+                       "modelCount", "modelInfos", F.lit(True).alias(DETAIL_HIT))
     cond = (pages["guid"] == d["_d_guid"]) & (F.lower(pages["pageType"]) == d["_d_type"])
-    joined = pages.join(d, cond, "left")
-    matched = F.coalesce(F.col("_hit"), F.lit(False))
-    page_cols = [c for c in pages.columns
-                 if c not in ("createdAt", "updatedAt", "modelInfos", "modelCount")]
-    return joined.select(
-        *page_cols,
+    return apply_page_details(pages.join(d, cond, "left"), pages.columns)
+
+
+def apply_page_details(rows: DataFrame, page_columns: list[str]) -> DataFrame:
+    """The enrichment rules over page rows that carry their detail columns.
+
+    ``rows`` holds ``page_columns`` plus ``DETAIL_COLUMNS`` (detail values and
+    a hit flag that is true only where a detail was found).
+    """
+    matched = F.coalesce(F.col(DETAIL_HIT), F.lit(False))
+    kept = [c for c in page_columns
+            if c not in ("createdAt", "updatedAt", "modelInfos", "modelCount")]
+    return rows.select(
+        *kept,
         F.when(matched, F.col("publishedAt")).alias("createdAt"),
         F.when(matched, F.col("_d_updated")).alias("updatedAt"),
         F.when(matched, F.coalesce(F.col("modelInfos"), F.array().cast("array<string>")))

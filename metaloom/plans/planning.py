@@ -20,7 +20,7 @@ from metaloom.operators.preflight import preflight_rest_catalog as _preflight
 from metaloom.plans.catalog import CrawlResult
 from metaloom.session import run_folder
 from metaloom.sinks.zones import make_dirs, read_entities, write_entities, write_raw
-from metaloom.sources.paged import fetch_page_details
+from metaloom.sources.paged import look_up_each_page
 from metaloom.sources.tables import read_table, scan_raw
 
 DEFAULT_CONN = "default/planning/1704153600"
@@ -88,13 +88,14 @@ def lookup_page_details(spark: SparkSession, tables_dir: str, detail_url: str,
     """Live pages enriched from a live detail endpoint instead of stored details.
 
     ``detail_url`` has ``{page_type}`` and ``{guid}`` placeholders. Each live
-    page's (guid, lower-cased type) is looked up once, in parallel on the
-    executors, and the answers are joined back as ``enrich_pages`` joins
-    stored details; a page whose lookup fails stays unmatched.
+    page (one per guid) is looked up once, in parallel on the executors, and
+    the answer is applied by the rules of ``enrich_pages``; a page whose
+    lookup fails stays unmatched. Pages travel through the lookup tasks, so
+    they are scanned and reduced once and need no join back.
     """
     pages = hier.live_pages(_pages(spark, tables_dir), ["appGuid", "pageType"])
-    details = fetch_page_details(pages, detail_url, concurrency=concurrency, retries=retries)
-    return hier.enrich_pages(pages, details).select(
+    looked = look_up_each_page(pages, detail_url, concurrency=concurrency, retries=retries)
+    return hier.apply_page_details(looked, pages.columns).select(
         "guid", "appGuid", "createdAt", "updatedAt", "modelInfos", "modelCount", "matched")
 
 

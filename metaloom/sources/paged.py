@@ -225,6 +225,23 @@ def _detail_row(guid: str, page_type: str, doc: dict) -> dict:
             "modelCount": None if count is None else int(count), "modelInfos": infos}
 
 
+def _detail_fetcher(url: str, headers: dict[str, str] | None, retries: int, backoff: float,
+                    timeout: float):
+    """A function from (guid, lower-cased type) to a detail row, or None on failure."""
+    hdrs = dict(headers or {})
+
+    def one(key):
+        guid, page_type = key
+        try:
+            target = url.format(page_type=urllib.parse.quote(page_type, safe=""),
+                                guid=urllib.parse.quote(guid, safe=""))
+            doc = fetch_page(target, hdrs, retries, backoff, timeout)
+        except Exception:
+            return None
+        return _detail_row(guid, page_type, doc) if isinstance(doc, dict) else None
+    return one
+
+
 def fetch_page_details(pages: DataFrame, url: str, concurrency: int = 10, retries: int = 3,
                        backoff: float = 1.0, timeout: float = 300,
                        headers: dict[str, str] | None = None,
@@ -248,17 +265,7 @@ def fetch_page_details(pages: DataFrame, url: str, concurrency: int = 10, retrie
 
     spark = pages.sparkSession
     register(spark)
-    hdrs = dict(headers or {})
-
-    def one(key):
-        guid, page_type = key
-        try:
-            target = url.format(page_type=urllib.parse.quote(page_type, safe=""),
-                                guid=urllib.parse.quote(guid, safe=""))
-            doc = fetch_page(target, hdrs, retries, backoff, timeout)
-        except Exception:
-            return None
-        return _detail_row(guid, page_type, doc) if isinstance(doc, dict) else None
+    one = _detail_fetcher(url, headers, retries, backoff, timeout)
 
     def lookup(batches):
         with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
@@ -274,3 +281,56 @@ def fetch_page_details(pages: DataFrame, url: str, concurrency: int = 10, retrie
             .dropDuplicates(["guid", "pageType"]))
     return keys.mapInPandas(lookup, "guid string, pageType string, publishedAt string, "
                                     "updatedAt string, modelCount long, modelInfos array<string>")
+
+
+def look_up_each_page(pages: DataFrame, url: str, concurrency: int = 10, retries: int = 3,
+                      backoff: float = 1.0, timeout: float = 300,
+                      headers: dict[str, str] | None = None,
+                      partitions: int | None = None) -> DataFrame:
+    """Every page row with its looked-up detail columns, in one pass.
+
+    Like ``fetch_page_details`` (same URL template, retries, concurrency and
+    fixed task count), but each row of ``pages`` travels through the lookup
+    task and comes out with ``publishedAt``, ``_d_updated``, ``modelCount``,
+    ``modelInfos`` and ``_hit`` (true where a detail was found), ready for
+    ``hierarchy.apply_page_details``. No join back to the pages is needed, so
+    the pages are computed once. Each row is looked up, so pass pages that are
+    unique by guid (the live pages are).
+    """
+    import pandas as pd
+    from concurrent.futures import ThreadPoolExecutor
+
+    spark = pages.sparkSession
+    one = _detail_fetcher(url, headers, retries, backoff, timeout)
+    empty = {"publishedAt": None, "updatedAt": None, "modelCount": None, "modelInfos": None}
+
+    def lookup(batches):
+        with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
+            for pdf in batches:
+                keys = [(g, t.lower()) if g is not None and t is not None else None
+                        for g, t in zip(pdf["guid"], pdf["pageType"])]
+                found = list(pool.map(lambda k: one(k) if k is not None else None, keys))
+                out = pdf.copy()
+                out["publishedAt"] = [(r or empty)["publishedAt"] for r in found]
+                out["_d_updated"] = [(r or empty)["updatedAt"] for r in found]
+                out["modelCount"] = pd.array([(r or empty)["modelCount"] for r in found],
+                                             dtype="Int64")
+                out["modelInfos"] = [(r or empty)["modelInfos"] for r in found]
+                out["_hit"] = [r is not None for r in found]
+                yield out
+
+    lanes = partitions or spark.sparkContext.defaultParallelism
+    page_fields = [f for f in pages.schema.fields
+                   if f.name not in ("publishedAt", "_d_updated", "modelCount", "modelInfos",
+                                     "_hit")]
+    schema = T.StructType(page_fields + [
+        T.StructField("publishedAt", T.StringType()), T.StructField("_d_updated", T.StringType()),
+        T.StructField("modelCount", T.LongType()),
+        T.StructField("modelInfos", T.ArrayType(T.StringType())),
+        T.StructField("_hit", T.BooleanType())])
+    # Hashing on both keys keeps this exchange even when the pages are already
+    # hashed by guid; an exchange Spark required itself could be merged by
+    # adaptive execution into fewer, serialised lookup tasks.
+    return (pages.select(*[f.name for f in page_fields])
+            .repartition(lanes, "guid", "pageType")
+            .mapInPandas(lookup, schema))

@@ -126,3 +126,26 @@ def test_permanent_failures():
     assert not _permanent(http(429)) and not _permanent(http(503)) and not _permanent(http(408))
     assert _permanent(urllib.error.URLError(FileNotFoundError("x")))
     assert not _permanent(urllib.error.URLError(TimeoutError("x")))
+
+
+def test_look_up_each_page_carries_rows_through_one_pass(spark, scratch):
+    from metaloom.operators.hierarchy import apply_page_details
+    from metaloom.sources.paged import look_up_each_page
+
+    # Made-up detail documents: q1 has one, q2 has none, q3 and q4 lack a key.
+    os.makedirs(f"{scratch}/board")
+    with open(f"{scratch}/board/q1.json", "w") as fh:
+        json.dump({"publishedAt": "2023-05-01T00:00:00Z", "modelCount": None,
+                   "modelInfos": None}, fh)
+    pages = spark.createDataFrame(
+        [("q1", "a", "Board"), ("q2", "a", "board"), ("q3", "b", None), (None, "b", "board")],
+        "guid string, appGuid string, pageType string")
+    looked = look_up_each_page(pages, "file://" + scratch + "/{page_type}/{guid}.json",
+                               partitions=3)
+    assert looked.rdd.getNumPartitions() == 3
+    got = sorted((tuple(r) for r in apply_page_details(looked, pages.columns).collect()),
+                 key=lambda r: (r[0] or ""))
+    assert got == [(None, "b", "board", None, None, None, None, False),
+                   ("q1", "a", "Board", "2023-05-01T00:00:00Z", None, [], None, True),
+                   ("q2", "a", "board", None, None, None, None, False),
+                   ("q3", "b", None, None, None, None, None, False)]
