@@ -125,18 +125,22 @@ def selected_apps(apps: DataFrame, selection: Selection) -> DataFrame:
     return hier.select_apps(hier.live_apps(apps), selection)
 
 
-def selected_pages(pages: DataFrame, apps: DataFrame, details: DataFrame,
-                   selection: Selection) -> DataFrame:
+def selected_pages(pages: DataFrame, apps: DataFrame, details: DataFrame | None,
+                   selection: Selection, detail_url: str | None = None) -> DataFrame:
     """Live pages of the selected apps, selected and enriched, with their app's name.
 
     The inner join to the selected apps both keeps pages of surviving apps
     and brings the app name. Selection runs before the detail lookup, so only
-    selected pages are enriched.
+    selected pages are enriched: from the stored ``details``, or, when
+    ``detail_url`` is given, by looking each selected page up live (one
+    request per page; live pages are unique by guid).
     """
     live = hier.live_pages(pages, ["name", "appGuid", "pageType", "categoryName"])
     names = apps.select(F.col("guid").alias("_app"), F.col("name").alias("app_name"))
     with_app = live.join(names, live["appGuid"] == names["_app"], "inner").drop("_app")
     chosen = hier.select_pages(with_app, selection)
+    if detail_url is not None:
+        return hier.apply_page_details(look_up_each_page(chosen, detail_url), chosen.columns)
     return hier.enrich_pages(chosen, details)
 
 
@@ -174,11 +178,12 @@ def apply_mapping(spark: SparkSession, tables_dir: str, conn: str = DEFAULT_CONN
 
 
 def run_rest_crawl(spark: SparkSession, tables_dir: str, root: str, ctx: ent.RunContext,
-                   selection: Selection) -> CrawlResult:
+                   selection: Selection, detail_url: str | None = None) -> CrawlResult:
     """Crawl apps and pages into ``root/raw`` and ``root/transformed``.
 
     Raw apps and raw pages are landed first; entities are mapped from the raw
     zone, written as JSON Lines with nulls kept, and returned as read back.
+    Page details come from ``page_details``, or from ``detail_url`` when given.
     """
     apps = selected_apps(_apps(spark, tables_dir), selection)
     stats = [write_raw(apps, root, "app")]
@@ -192,8 +197,9 @@ def run_rest_crawl(spark: SparkSession, tables_dir: str, root: str, ctx: ent.Run
         return written, ent.flatten(stored, ent.FLAT_PLANNING)
 
     def page_branch() -> tuple[list, DataFrame]:
-        pages = selected_pages(_pages(spark, tables_dir), raw_apps,
-                               read_table(spark, tables_dir, "page_details"), selection)
+        details = None if detail_url else read_table(spark, tables_dir, "page_details")
+        pages = selected_pages(_pages(spark, tables_dir), raw_apps, details, selection,
+                               detail_url)
         landed = write_raw(pages, root, "page")
         written, flat = entities("PAGE", scan_raw(spark, root, "page", pages.schema))
         return [landed, *written], flat
@@ -215,9 +221,14 @@ def run_rest_crawl(spark: SparkSession, tables_dir: str, root: str, ctx: ent.Run
 
 def crawl_rest_catalog(spark: SparkSession, tables_dir: str, conn: str = DEFAULT_CONN,
                        include="{}", exclude="{}", root: str | None = None,
-                       tenant: str = "default") -> DataFrame:
-    """Full REST crawl; invalid selection JSON fails before anything is read."""
+                       tenant: str = "default", detail_url: str | None = None) -> DataFrame:
+    """Full REST crawl; invalid selection JSON fails before anything is read.
+
+    ``detail_url`` (``{page_type}`` and ``{guid}`` placeholders) looks page
+    details up live instead of reading ``page_details``.
+    """
     selection = Selection.of(include, exclude)
     root = root or make_dirs(spark, run_folder(spark, "crawl_rest_catalog"))
-    return run_rest_crawl(spark, tables_dir, root, _ctx(conn, tenant), selection).entities
+    return run_rest_crawl(spark, tables_dir, root, _ctx(conn, tenant), selection,
+                          detail_url).entities
 
