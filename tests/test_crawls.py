@@ -91,3 +91,13 @@ def test_description_audit_for_one_owner_with_limit(spark, scratch):
     assert {r["owner"] for r in rows} <= {"svc_platform"}
     assert rows and all(r["reminder_count"] <= 5 for r in rows)
     assert outbox.findings_stats.record_count == rows[0]["reminder_count"]
+
+
+@pytest.mark.parametrize("scale", [SF, "odd"])
+def test_description_audit_counts_equal_stored_findings(spark, scratch, scale):
+    audit = governance.run_description_audit(spark, sf_dir(scale), f"{scratch}/{scale}")
+    stored = governance.read_findings(spark, audit.findings_path)
+    per_owner = {r["owner"]: r["count"] for r in stored.groupBy("owner").count().collect()}
+    counts = {r["owner"]: r["reminder_count"] for r in audit.outbox.collect()}
+    assert per_owner and counts == per_owner
+    assert audit.findings_stats.record_count == sum(per_owner.values())
