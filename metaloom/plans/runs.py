@@ -66,6 +66,19 @@ def archive_runs(spark: SparkSession, tables_dir: str, root: str | None = None)
     return read_archive(spark, root).select("id", "run_date", "folder_status", "payload")
 
 
+def archive_history(spark: SparkSession, tables_dir: str, since: str = DEFAULT_SINCE,
+                    as_of: str = DEFAULT_AS_OF, root: str | None = None) -> DataFrame:
+    """Archive finished runs and list each stored (id, status) with the poll it came from.
+
+    For auditing replays: whatever was replayed into the archive, each run is
+    stored once per folder status, and ``polled_at`` shows which poll won.
+    """
+    root = root or run_folder(spark, "run_archive")
+    run_export(spark, tables_dir, root, since, as_of)
+    return read_archive(spark, root).select("id", "folder_status", "run_date", "started_at",
+                                            "polled_at")
+
+
 def run_export_statistics(spark: SparkSession, tables_dir: str,
                           root: str | None = None) -> DataFrame:
     """Row, folder and file counts of archiving finished runs (default window)."""
