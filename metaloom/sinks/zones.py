@@ -7,6 +7,7 @@ folder.
 
 from __future__ import annotations
 
+import urllib.parse
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -45,21 +46,32 @@ def make_dirs(spark: SparkSession, path: str) -> str:
     return path
 
 
-def list_data_files(spark: SparkSession, path: str) -> list[str]:
-    """Files under ``path`` that a reader would read, found by listing folders.
+# Folders the driver lists itself before handing a tree to Spark's file index.
+DRIVER_LISTED_FOLDERS = 256
+
+
+def list_data_files(spark: SparkSession, path: str,
+                    max_driver_folders: int = DRIVER_LISTED_FOLDERS) -> list[str]:
+    """Files under ``path`` that a reader would read; no data is read.
 
     Names starting with ``_`` or ``.`` (commit markers, checksums, temporary
     folders), and everything below such a folder, are skipped, as Spark's file
-    index does. This is a file-system listing on the driver, one call per
-    folder, and reads no data.
+    index does. Small trees are listed from the driver, one call per folder,
+    which avoids a listing job for a few folders. Once more than
+    ``max_driver_folders`` folders have been listed (a partitioned write with
+    many owners or days), the tree goes to Spark's file index, which lists
+    many folders in parallel on the executors.
     """
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(path)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(root):
         return []
-    found, folders = [], [root]
+    found, folders, listed = [], [root], 0
     while folders:
+        if listed >= max_driver_folders:
+            return _indexed_files(spark, path)
+        listed += 1
         for status in fs.listStatus(folders.pop()):
             child = status.getPath()
             if child.getName().startswith(("_", ".")):
@@ -71,6 +83,18 @@ def list_data_files(spark: SparkSession, path: str) -> list[str]:
     return found
 
 
+def _indexed_files(spark: SparkSession, path: str) -> list[str]:
+    """All data files under ``path`` through Spark's (parallel) file index.
+
+    The index gives URIs; they are decoded to the path form Hadoop prints
+    (``file:/x`` for a local ``file:///x``), as the driver listing returns.
+    """
+    uris = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+            .load(path).inputFiles())
+    paths = (urllib.parse.unquote(u) for u in uris)
+    return ["file:/" + p[len("file:///"):] if p.startswith("file:///") else p for p in paths]
+
+
 def _observed(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
     obs = Observation(name)
     return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs

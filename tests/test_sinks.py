@@ -44,3 +44,20 @@ def test_findings_round_trip_ignores_other_files(spark, scratch):
         fh.write("not a findings chunk\n")
     back = merge_findings(spark, f"{scratch}/f", FINDING)
     assert sorted(tuple(r) for r in back.select(*FINDING.fieldNames()).collect()) == sorted(rows)
+
+
+def test_file_listing_from_driver_and_from_file_index_agree(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from metaloom.sinks.zones import list_data_files
+
+    path = f"{scratch}/parts"
+    # Partition values with characters that folder names escape, made up for the test.
+    (spark.range(200).withColumn("k", F.concat(F.lit("a:b %/"), (F.col("id") % 20).cast("string")))
+     .repartition(4).write.partitionBy("k").json(path))
+    driver = list_data_files(spark, path)
+    indexed = list_data_files(spark, path, max_driver_folders=1)
+    assert len(driver) >= 20
+    assert sorted(driver) == sorted(indexed)
+    assert not any("/_" in f or "/." in f for f in driver)
+    assert list_data_files(spark, f"{scratch}/missing") == []
