@@ -188,7 +188,10 @@ def invented_page(texts: list[str], random: np.random.Generator) -> tuple[list[B
 
 def train_labeller(pages: DataFrame, sample_pages: int = 300, invented: int = 900) -> BlockLabeller:
     """Train on at most ``sample_pages`` pages, random by hash, and invented layouts."""
-    rows = (pages.where("html IS NOT NULL").select("html", F.xxhash64("page_id", "url").alias("order"))
+    order = F.xxhash64("page_id", "url").alias("order")
+    # Choose by keys alone: every task would send its own first pages otherwise.
+    chosen = pages.where("html IS NOT NULL").select(order).distinct().orderBy("order").limit(sample_pages)
+    rows = (pages.where("html IS NOT NULL").select("html", order).join(F.broadcast(chosen), "order")
             .orderBy("order").limit(sample_pages).collect())
     found = [b for b in (page_blocks(r["html"]) for r in rows) if b]
     marked = [(b, [int(any(t in ARTICLE for t in x.path) and not any(t in AROUND for t in x.path)) for x in b])
