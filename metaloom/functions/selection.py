@@ -13,10 +13,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# A selection with at most this many entries is broadcast to the joins that
-# apply it; its size is known exactly, since it is the argument itself.
-SELECTION_BROADCAST_MAX = 200_000
-
 
 def _is_empty_arg(value) -> bool:
     return value is None or (isinstance(value, str) and value.strip() in ("", "{}")) \
@@ -110,7 +106,4 @@ class Selection:
                 rows.append((app, None))
         schema = T.StructType([T.StructField("sel_app", T.StringType()),
                                T.StructField("sel_page", T.StringType())])
-        df = spark.createDataFrame(rows, schema)
-        if len(rows) <= SELECTION_BROADCAST_MAX:
-            df = F.broadcast(df)
-        return df
+        return spark.createDataFrame(rows, schema)

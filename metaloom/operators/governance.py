@@ -87,10 +87,11 @@ def upsert_announcements(assets: DataFrame, notices: DataFrame) -> tuple[DataFra
     """
     picked = (notices.groupBy("qualified_name")
               .agg(F.max(F.struct(*ANNOUNCEMENT_FIELDS)).alias("_n")))
-    names = assets.select(F.col("qualified_name").alias("_qn")).distinct()
-    outcomes = (picked.join(names, picked["qualified_name"] == names["_qn"], "left")
-                .select("qualified_name",
-                        F.when(F.col("_qn").isNotNull(), F.lit("tagged"))
+    # The few notice names meet the assets, not every distinct name of these.
+    asked = picked.select("qualified_name")
+    known = assets.select("qualified_name").join(asked, "qualified_name", "left_semi").distinct()
+    outcomes = (asked.join(known.withColumn("_known", F.lit(True)), "qualified_name", "left")
+                .select("qualified_name", F.when(F.col("_known"), F.lit("tagged"))
                         .otherwise(F.lit("failed")).alias("outcome")))
     joined = assets.join(picked.withColumnRenamed("qualified_name", "_pqn"),
                          assets["qualified_name"] == F.col("_pqn"), "left")
@@ -217,8 +218,12 @@ def fan_out_recipients(routes: DataFrame) -> DataFrame:
 
 
 def reminder_outbox(digests: DataFrame, routes: DataFrame) -> DataFrame:
-    """Join owner digests to their recipients; owners without any get a reject row."""
-    fanned = fan_out_recipients(routes).withColumnRenamed("owner", "_route_owner")
+    """Join owner digests to their recipients; owners without any get a reject row.
+
+    A recipient that a route lists twice is reminded once.
+    """
+    fanned = (fan_out_recipients(routes).select(F.col("owner").alias("_route_owner"), "recipient")
+              .distinct())
     joined = digests.join(fanned, digests["owner"] == fanned["_route_owner"], "left")
     return joined.select(
         "owner", "recipient", F.col("asset_count").alias("reminder_count"), "greeting_name",
@@ -244,20 +249,17 @@ def owner_governance_summary(assets: DataFrame, as_of_ms: int,
                              threshold_days: int = 30) -> DataFrame:
     """Per owner: distinct assets owned, undocumented ones, stale tables.
 
-    One explode of each asset's distinct owners, flags computed per asset,
-    then two aggregates: per (owner, guid) to make counts distinct even over
-    repeated rows, and per owner.
+    One explode of each asset's distinct owners, flags computed per asset, then
+    one aggregate per owner. Each guid must be one row, as in the asset table.
     """
     _check_threshold(threshold_days)
     t = F.col("type_name")
     per_asset = assets.select(
-        F.explode(owners_of()).alias("owner"), "guid",
+        F.explode(owners_of()).alias("owner"),
         (t.isin(*DOCUMENTED_TYPES) & undocumented()).alias("_undoc"),
         ((t == "Table") & stale_condition(F.col("update_time"), as_of_ms, threshold_days))
         .alias("_stale"))
-    per_guid = (per_asset.groupBy("owner", "guid")
-                .agg(F.max("_undoc").alias("_undoc"), F.max("_stale").alias("_stale")))
-    return per_guid.groupBy("owner").agg(
+    return per_asset.groupBy("owner").agg(
         F.count(F.lit(1)).alias("owned_assets"),
         F.count_if(F.col("_undoc")).alias("undocumented"),
         F.count_if(F.col("_stale")).alias("stale_tables"))

@@ -119,8 +119,9 @@ def select_pages(pages: DataFrame, selection: Selection, spark=None) -> DataFram
     by_app = pages["appGuid"] == whole["sel_app"]
     by_page = (pages["appGuid"] == listed["sel_app"]) & (pages["guid"] == listed["sel_page"])
     if selection.mode == "include":
-        return (pages.join(whole, by_app, "left_semi")
-                .unionByName(pages.join(listed, by_page, "left_semi")))
+        covered = (pages["appGuid"] == sel["sel_app"]) & (
+            sel["sel_page"].isNull() | (pages["guid"] == sel["sel_page"]))
+        return pages.join(sel, covered, "left_semi")
     return pages.join(whole, by_app, "left_anti").join(listed, by_page, "left_anti")
 
 

@@ -26,7 +26,7 @@ def _row(check: str, success: Column, ok_text: Column, fail_text: Column) -> lis
 
 def _names_frame(spark: SparkSession, names: list[str]) -> DataFrame:
     schema = T.StructType([T.StructField("name", T.StringType())])
-    return F.broadcast(spark.createDataFrame([(n,) for n in names], schema))
+    return spark.createDataFrame([(n,) for n in names], schema)
 
 
 def _missing_check(check: str, requested: DataFrame, known: DataFrame, what: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metaloom.functions.names import qualified_name
+from metaloom.functions.selection import scope_match
 from metaloom.operators import entities as ent
 from metaloom.operators import relational as rel
 from metaloom.operators.contracts import column_entity_contract, validate_contract
@@ -250,6 +251,9 @@ def run_sql_crawl(spark: SparkSession, tables_dir: str, root: str,
     if failed:
         raise RuntimeError("preflight failed: " + "; ".join(
             f"{r['check']}: {r['failure_message']}" for r in failed))
+    included = scope_match(F.col("catalog_name"), F.col("schema_name"), scope.include)
+    if included is not None and rel.drop_system_schemas(schemata, "schema_name").where(included).isEmpty():
+        raise RuntimeError(f"preflight failed: no schema matches the scope {scope.include!r}")
 
     extracted = {
         "database": rel.extract_databases(schemata),

@@ -179,7 +179,7 @@ def run_description_audit(spark: SparkSession, tables_dir: str, root: str,
         owned = gov.limit_per_owner(owned, limit)
     findings = gov.missing_descriptions(owned).select(*FINDING.fieldNames())
     path = f"{root}/findings"
-    stats = write_findings(findings, path)
+    stats = write_findings(findings, path, by_owner=True)
     digests = gov.owner_digest(findings, read_table(spark, tables_dir, "catalog_users"))
     outbox = gov.reminder_outbox(digests, read_table(spark, tables_dir, "recipient_routes"))
     return DescriptionAudit(outbox, path, stats)

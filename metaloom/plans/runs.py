@@ -36,6 +36,12 @@ def finished_runs(spark: SparkSession, tables_dir: str, since: str = DEFAULT_SIN
     return _finished(spark, tables_dir, since, as_of).drop("polled_at")
 
 
+def _statistics(spark: SparkSession, stats: ArchiveStats) -> DataFrame:
+    return spark.createDataFrame(
+        [(stats.record_count, stats.partition_count, stats.file_count)],
+        "record_count bigint, partition_count bigint, file_count bigint")
+
+
 @dataclass
 class RunExport:
     root: str
@@ -44,9 +50,13 @@ class RunExport:
 
 def run_export(spark: SparkSession, tables_dir: str, root: str, since: str | None,
                as_of: str | None) -> RunExport:
-    """Archive finished runs under ``root`` (merging by id) and report the write."""
+    """Archive finished runs under ``root`` (merging by id) and report the write.
+
+    The report is also stored in the archive, as ``_statistics``.
+    """
     stats = _archive(_finished(spark, tables_dir, since, as_of), root,
                      run_folder(spark, "archive_staging"))
+    _statistics(spark, stats).coalesce(1).write.mode("overwrite").json(f"{root.rstrip('/')}/_statistics")
     return RunExport(root, stats)
 
 
@@ -84,9 +94,7 @@ def run_export_statistics(spark: SparkSession, tables_dir: str,
     """Row, folder and file counts of archiving finished runs (default window)."""
     root = root or run_folder(spark, "run_archive")
     stats = run_export(spark, tables_dir, root, DEFAULT_SINCE, DEFAULT_AS_OF).stats
-    return spark.createDataFrame(
-        [(stats.record_count, stats.partition_count, stats.file_count)],
-        "record_count bigint, partition_count bigint, file_count bigint")
+    return _statistics(spark, stats)
 
 
 def latest_run_status(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -118,8 +126,11 @@ def stale_from_updates(spark: SparkSession, tables_dir: str, as_of: str = DEFAUL
                                                               "received_at", "source"))
     return rn.stale_from_updates(latest, iso_literal_millis(as_of), threshold_days)
 
+def stale_periods(spark: SparkSession, tables_dir: str, threshold_days: int = 30) -> DataFrame:
+    """When and for how long each table was stale between two of its updates."""
+    return rn.stale_periods(read_table(spark, tables_dir, "table_updates"), threshold_days)
 
 
 def workflow_health_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily health per workflow type: runs by latest status, retries and durations."""
-    return rn.workflow_health_daily(rn.latest_run_status(_runs(spark, tables_dir)))
+    return rn.workflow_health_daily(rn.latest_run_status(_runs(spark, tables_dir), payload=True))

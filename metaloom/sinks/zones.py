@@ -7,7 +7,6 @@ folder.
 
 from __future__ import annotations
 
-import urllib.parse
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -46,55 +45,26 @@ def make_dirs(spark: SparkSession, path: str) -> str:
     return path
 
 
-# Folders the driver lists itself before handing a tree to Spark's file index.
-DRIVER_LISTED_FOLDERS = 256
-
-
-def list_data_files(spark: SparkSession, path: str,
-                    max_driver_folders: int = DRIVER_LISTED_FOLDERS) -> list[str]:
-    """Files under ``path`` that a reader would read; no data is read.
+def data_files(spark: SparkSession, path: str) -> list[str]:
+    """Files under ``path`` that a reader would read, by one recursive listing.
 
     Names starting with ``_`` or ``.`` (commit markers, checksums, temporary
     folders), and everything below such a folder, are skipped, as Spark's file
-    index does. Small trees are listed from the driver, one call per folder,
-    which avoids a listing job for a few folders. Once more than
-    ``max_driver_folders`` folders have been listed (a partitioned write with
-    many owners or days), the tree goes to Spark's file index, which lists
-    many folders in parallel on the executors.
+    index does. No data is read and no job runs.
     """
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(path)
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(root):
         return []
-    found, folders, listed = [], [root], 0
-    while folders:
-        if listed >= max_driver_folders:
-            return _indexed_files(spark, path)
-        listed += 1
-        for status in fs.listStatus(folders.pop()):
-            child = status.getPath()
-            if child.getName().startswith(("_", ".")):
-                continue
-            if status.isDirectory():
-                folders.append(child)
-            else:
-                found.append(child.toString())
+    top = len(fs.resolvePath(root).toString().rstrip("/")) + 1
+    found, files = [], fs.listFiles(root, True)
+    while files.hasNext():
+        name = files.next().getPath().toString()
+        if not any(part.startswith(("_", ".")) for part in name[top:].split("/")):
+            found.append(name)
     return found
 
 
-def _indexed_files(spark: SparkSession, path: str) -> list[str]:
-    """All data files under ``path`` through Spark's (parallel) file index.
-
-    The index gives URIs; they are decoded to the path form Hadoop prints
-    (``file:/x`` for a local ``file:///x``), as the driver listing returns.
-    """
-    uris = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-            .load(path).inputFiles())
-    paths = (urllib.parse.unquote(u) for u in uris)
-    return ["file:/" + p[len("file:///"):] if p.startswith("file:///") else p for p in paths]
-
-
 def _observed(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
     obs = Observation(name)
     return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
@@ -116,7 +86,7 @@ def write_raw(df: DataFrame, root: str, typename: str) -> WriteStats:
     observed, obs = _observed(df, f"raw_{typename}")
     observed.write.mode("overwrite").parquet(path)
     rows = int(obs.get.get("rows", 0))
-    return WriteStats(typename, path, rows, len(list_data_files(spark, path)))
+    return WriteStats(typename, path, rows, len(data_files(spark, path)))
 
 
 def write_entities(df: DataFrame, root: str, typename: str,
@@ -134,7 +104,7 @@ def write_entities(df: DataFrame, root: str, typename: str,
      .option("maxRecordsPerFile", max_records_per_file)
      .json(path))
     rows = int(obs.get.get("rows", 0))
-    return WriteStats(typename, path, rows, len(list_data_files(spark, path)))
+    return WriteStats(typename, path, rows, len(data_files(spark, path)))
 
 
 def read_entities(spark: SparkSession, root: str, typename: str,
@@ -145,26 +115,30 @@ def read_entities(spark: SparkSession, root: str, typename: str,
     return reader.json(f"{root.rstrip('/')}/transformed/{typename}")
 
 
-def write_findings(findings: DataFrame, root: str) -> WriteStats:
-    """Store findings as JSON chunks partitioned by owner.
+def write_findings(findings: DataFrame, root: str, by_owner: bool = False) -> WriteStats:
+    """Store findings as JSON chunks, on request in one folder per owner.
 
-    Rows are rebalanced by owner before the write: adaptive execution splits an
-    owner holding many findings across tasks and merges small owners, so the
-    folder of a dominant owner gets several files instead of one huge one.
+    Folders are named by a copy of the owner, and the owner itself stays in the
+    rows: a folder name cannot tell an empty owner from a missing one. Rows are
+    rebalanced by owner before such a write: adaptive execution splits an owner
+    holding many findings across tasks and merges small owners, so the folder of
+    a dominant owner gets several files instead of one huge one.
     """
     spark = findings.sparkSession
-    observed, obs = _observed(findings.hint("rebalance", "owner"), "findings")
-    observed.write.mode("overwrite").partitionBy("owner").json(root)
+    if by_owner:
+        findings = findings.withColumn("owner_folder", F.col("owner")).hint("rebalance", "owner_folder")
+    observed, obs = _observed(findings, "findings")
+    writer = observed.write.mode("overwrite")
+    (writer.partitionBy("owner_folder") if by_owner else writer).json(root)
     rows = int(obs.get.get("rows", 0))
-    return WriteStats("findings", root, rows, len(list_data_files(spark, root)))
+    return WriteStats("findings", root, rows, len(data_files(spark, root)))
 
 
 def merge_findings(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     """Union all JSON chunks under ``root`` into one result; other files are ignored.
 
-    Duplicates stay; order is unspecified. Partition folders (``owner=...``)
-    supply the partition column with the declared type.
+    Duplicates stay; order is unspecified. Folders per owner are read alike.
     """
     return (spark.read.schema(schema)
-            .option("pathGlobFilter", "*.json")
+            .option("pathGlobFilter", "*.json").option("recursiveFileLookup", "true")
             .json(root))

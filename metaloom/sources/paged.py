@@ -227,7 +227,12 @@ def _detail_row(guid: str, page_type: str, doc: dict) -> dict:
 
 def _detail_fetcher(url: str, headers: dict[str, str] | None, retries: int, backoff: float,
                     timeout: float):
-    """A function from (guid, lower-cased type) to a detail row, or None on failure."""
+    """A function from (guid, lower-cased type) to a detail row, or None if there is none.
+
+    Only a permanent answer (a 4xx, a missing file) means that there is none. Any
+    other failure that outlasts the retries is raised, so that an outage fails the
+    task instead of leaving pages without their details.
+    """
     hdrs = dict(headers or {})
 
     def one(key):
@@ -236,7 +241,9 @@ def _detail_fetcher(url: str, headers: dict[str, str] | None, retries: int, back
             target = url.format(page_type=urllib.parse.quote(page_type, safe=""),
                                 guid=urllib.parse.quote(guid, safe=""))
             doc = fetch_page(target, hdrs, retries, backoff, timeout)
-        except Exception:
+        except Exception as exc:
+            if not _permanent(exc):
+                raise
             return None
         return _detail_row(guid, page_type, doc) if isinstance(doc, dict) else None
     return one
@@ -249,10 +256,10 @@ def fetch_page_details(pages: DataFrame, url: str, concurrency: int = 10, retrie
     """Look up each page's details at ``url`` (``{page_type}`` and ``{guid}`` placeholders).
 
     Returns one ``page_details`` row per successful lookup, keyed by guid and
-    lower-cased page type; a failed lookup gives no row, so enrichment leaves
-    that page unchanged. Both values are percent-encoded into the URL. A
+    lower-cased page type; a page without a detail gives no row, so enrichment
+    leaves that page unchanged. Both values are percent-encoded into the URL. A
     missing detail (a 4xx answer or a missing file) is not retried; other
-    failures are, with backoff. Each task runs up to ``concurrency`` requests
+    failures are, with backoff, and then fail the task. Each task runs up to ``concurrency`` requests
     at once, so the total is bounded by ``partitions`` (default: the
     cluster's default parallelism) times ``concurrency``. The keys are hash
     partitioned to exactly that many tasks, which also removes repeats; the
@@ -301,6 +308,7 @@ def look_up_each_page(pages: DataFrame, url: str, concurrency: int = 10, retries
     from concurrent.futures import ThreadPoolExecutor
 
     spark = pages.sparkSession
+    register(spark)
     one = _detail_fetcher(url, headers, retries, backoff, timeout)
     empty = {"publishedAt": None, "updatedAt": None, "modelCount": None, "modelInfos": None}
 

@@ -101,3 +101,8 @@ def test_description_audit_counts_equal_stored_findings(spark, scratch, scale):
     counts = {r["owner"]: r["reminder_count"] for r in audit.outbox.collect()}
     assert per_owner and counts == per_owner
     assert audit.findings_stats.record_count == sum(per_owner.values())
+
+
+def test_sql_crawl_fails_when_its_scope_matches_no_schema(spark, scratch):
+    with pytest.raises(RuntimeError, match="no schema matches"):
+        catalog.crawl_sql_catalog(spark, sf_dir("sf0.001"), include=r"^def\.no_such_schema$", root=scratch)

@@ -132,8 +132,7 @@ def test_fan_out_and_outbox(spark):
     out = sorted((r["owner"], r["recipient"], r["rejected"])
                  for r in gov.reminder_outbox(digests, routes).collect())
     assert ("z", None, True) in out and ("b", None, True) in out
-    assert [o for o in out if o[0] == "a"] == [("a", "x@e.test", False), ("a", "x@e.test", False),
-                                               ("a", "y@e.test", False)]
+    assert [o for o in out if o[0] == "a"] == [("a", "x@e.test", False), ("a", "y@e.test", False)]
 
 
 def test_user_directory_order_and_limit(spark):

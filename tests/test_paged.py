@@ -149,3 +149,13 @@ def test_look_up_each_page_carries_rows_through_one_pass(spark, scratch):
                    ("q1", "a", "Board", "2023-05-01T00:00:00Z", None, [], None, True),
                    ("q2", "a", "board", None, None, None, None, False),
                    ("q3", "b", None, None, None, None, None, False)]
+
+
+def test_lookup_that_keeps_failing_fails_the_task(spark):
+    from metaloom.sources.paged import look_up_each_page
+
+    pages = spark.createDataFrame([("g1", "BOARD")], "guid string, pageType string")
+    # An address that no file system or host answers for, made up for the test.
+    found = look_up_each_page(pages, "nothing://{page_type}/{guid}", retries=0, partitions=1)
+    with pytest.raises(Exception, match="unknown url type"):
+        found.collect()

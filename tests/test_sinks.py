@@ -1,10 +1,11 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from metaloom.operators import entities as ent
 from metaloom.schemas import FINDING, SRC_TABLES
-from metaloom.sinks.zones import (merge_findings, read_entities, write_entities, write_findings,
+from metaloom.sinks.zones import (data_files, merge_findings, read_entities, write_entities, write_findings,
                                   write_raw)
 
 
@@ -46,18 +47,19 @@ def test_findings_round_trip_ignores_other_files(spark, scratch):
     assert sorted(tuple(r) for r in back.select(*FINDING.fieldNames()).collect()) == sorted(rows)
 
 
-def test_file_listing_from_driver_and_from_file_index_agree(spark, scratch):
-    from pyspark.sql import functions as F
-
-    from metaloom.sinks.zones import list_data_files
-
+def test_listing_skips_markers_and_finds_escaped_folders(spark, scratch):
     path = f"{scratch}/parts"
     # Partition values with characters that folder names escape, made up for the test.
     (spark.range(200).withColumn("k", F.concat(F.lit("a:b %/"), (F.col("id") % 20).cast("string")))
      .repartition(4).write.partitionBy("k").json(path))
-    driver = list_data_files(spark, path)
-    indexed = list_data_files(spark, path, max_driver_folders=1)
-    assert len(driver) >= 20
-    assert sorted(driver) == sorted(indexed)
-    assert not any("/_" in f or "/." in f for f in driver)
-    assert list_data_files(spark, f"{scratch}/missing") == []
+    files = data_files(spark, path)
+    assert len(files) >= 20 and not any("/_" in f or "/." in f for f in files)
+    assert data_files(spark, f"{scratch}/missing") == []
+
+
+@pytest.mark.parametrize("by_owner", [False, True])
+def test_findings_keep_an_empty_owner(spark, scratch, by_owner):
+    rows = [("g1", "q1", "n1", "Table", ""), ("g2", "q2", "n2", "View", None), ("g3", "q3", "n3", "View", "a/b")]
+    write_findings(spark.createDataFrame(rows, FINDING), f"{scratch}/f", by_owner)
+    back = merge_findings(spark, f"{scratch}/f", FINDING).select(*FINDING.fieldNames())
+    assert sorted(map(tuple, back.collect())) == rows
