@@ -11,8 +11,10 @@ Jaccard similarity as if all coordinates were independent.
 Bands of coordinates propose pairs; the full shingle sets confirm them. Documents
 with the same set are one node from the start. Of each band's bucket, every
 member is first compared with the smallest one. What that joins needs no further
-comparison; then all pairs of a bucket that are still in different components are
-compared, so no proposed link between different components is left out.
+comparison; then the members of a bucket that are still in different components are
+compared with each other, block by block, so no proposed link between different
+components is left out. Sketches are compared inside the tasks, and only pairs that
+they leave open become rows.
 """
 
 from __future__ import annotations
@@ -31,6 +33,12 @@ from metaloom.llm.tables import keep
 
 ROWS = 5
 BANDS = 32
+
+# Five and a half standard deviations of the share of equal coordinates.
+SLACK = 18
+
+# Members of a bucket that are compared with each other at once.
+BLOCK = 256
 SKETCH = "doc_id bigint, n_shingles bigint, set_id binary, prints binary, bands array<bigint>"
 
 
@@ -147,8 +155,8 @@ def _alike(pairs: DataFrame, texts: DataFrame, length: int, percent: int) -> Dat
 def _promising(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """Drop pairs that set sizes or sketches rule out.
 
-    Sketches do so when fewer than ``percent`` - 24 in 100 coordinates agree: over
-    six standard deviations below what a similar pair shows.
+    Sketches do so when ``SLACK`` fewer in 100 coordinates agree than a pair at the
+    limit shows on average.
     """
     side = nodes.select("doc_id", "n_shingles", "prints")
     schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
@@ -159,7 +167,7 @@ def _promising(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
                 continue
             a, b = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint8)
                     .reshape(-1, ROWS * BANDS) for i in (2, 3))
-            good = pa.array((a == b).mean(axis=1) * 100 >= percent - 24)
+            good = pa.array((a == b).mean(axis=1) * 100 >= percent - SLACK)
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], schema=schema).filter(good)
 
     return (pairs.join(side.toDF("a", "n_a", "prints_a"), "a").join(side.toDF("b", "n_b", "prints_b"), "b")
@@ -167,6 +175,54 @@ def _promising(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
             .select("a", "b", "prints_a", "prints_b").mapInArrow(compare, "a bigint, b bigint"))
 
 
+def _still_apart(members: DataFrame, percent: int) -> DataFrame:
+    """Pairs of a bucket in different components that sizes and sketches leave open.
+
+    ``members`` has band, size (of the bucket), doc_id, component, n_shingles and
+    prints. A bucket is cut into blocks, and each two blocks meet in one place.
+    """
+    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
+    met = (members.withColumn("own", F.pmod(F.xxhash64("doc_id"), blocks).cast("int"))
+           .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+           .select("band", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"),
+                   "own", "doc_id", "component", "n_shingles", "prints")
+           .repartition("band", "x", "y").sortWithinPartitions("band", "x", "y"))
+    schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
+
+    def pairs(group: pa.Table, x: int, y: int) -> pa.RecordBatch:
+        own, ids, component, size = (group[c].to_numpy() for c in ("own", "doc_id", "component", "n_shingles"))
+        prints = np.frombuffer(b"".join(group["prints"].to_pylist()), np.uint8).reshape(len(ids), -1)
+        left, right = np.flatnonzero(own == x), np.flatnonzero(own == y)
+        apart = component[left][:, None] != component[right]
+        apart &= (np.minimum(size[left][:, None], size[right]) * 100
+                  >= np.maximum(size[left][:, None], size[right]) * percent)
+        i, j = np.nonzero(apart)
+        i, j = left[i], right[j]
+        once = ids[i] > ids[j] if x == y else slice(None)
+        i, j = i[once], j[once]
+        alike = np.concatenate([(prints[i[k:k + 4096]] == prints[j[k:k + 4096]]).mean(axis=1)
+                                for k in range(0, max(1, len(i)), 4096)]) * 100 >= percent - SLACK
+        i, j = i[alike], j[alike]
+        return pa.RecordBatch.from_arrays([pa.array(np.maximum(ids[i], ids[j])),
+                                           pa.array(np.minimum(ids[i], ids[j]))], schema=schema)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = None
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            rows = rows if waiting is None else pa.concat_tables([waiting, rows])
+            keys = np.stack([rows[c].to_numpy() for c in ("band", "x", "y")])
+            cuts = np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1
+            # The last group may go on in the next batch.
+            for start, end in zip(np.append(0, cuts[:-1]), cuts):
+                yield pairs(rows.slice(start, end - start), keys[1, start], keys[2, start])
+            waiting = rows.slice(cuts[-1] if len(cuts) else 0)
+        if waiting is not None and len(waiting):
+            yield pairs(waiting, waiting["x"][0].as_py(), waiting["y"][0].as_py())
+
+    return met.mapInArrow(compare, "a bigint, b bigint").distinct()
+
+
 def find_near_duplicates(documents: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
     """One row per document with the component of near-duplicates it belongs to.
 
@@ -202,14 +258,12 @@ def find_near_duplicates(documents: DataFrame, length: int = 5, percent: int = 8
     # Pairs of a bucket whose members are still apart.
     labelled = (banded.join(joined, banded["doc_id"] == joined["node"], "left")
                 .select("band", "doc_id", F.coalesce("component", "doc_id").alias("component")))
-    mixed = (labelled.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most"))
-             .where("least < most").select("band"))
-    open_buckets = keep(labelled.join(mixed, "band"), "open_buckets")
-    x, y = open_buckets.alias("x"), open_buckets.alias("y")
-    rest = (x.join(y, F.expr("x.band = y.band AND x.component > y.component"))
-            .select(F.greatest("x.doc_id", "y.doc_id").alias("a"), F.least("x.doc_id", "y.doc_id").alias("b"))
-            .distinct())
-    rest = keep(_promising(rest.join(stars, ["a", "b"], "left_anti"), nodes, percent), "pairs")
+    mixed = (labelled.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most"),
+                                          F.count("*").alias("size"))
+             .where("least < most").select("band", "size"))
+    members_apart = (labelled.join(mixed, "band")
+                     .join(nodes.select("doc_id", "n_shingles", "prints"), "doc_id"))
+    rest = keep(_still_apart(members_apart, percent).join(stars, ["a", "b"], "left_anti"), "pairs")
     if not rest.isEmpty():
         joined = connected(links.union(confirmed(rest)))
 
