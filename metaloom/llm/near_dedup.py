@@ -39,6 +39,9 @@ SLACK = 18
 
 # Members of a bucket that are compared with each other at once.
 BLOCK = 256
+
+# Bits of the map of wanted documents.
+SLOTS = 1 << 25
 SKETCH = "doc_id bigint, n_shingles bigint, set_id binary, prints binary, bands array<bigint>"
 
 
@@ -223,6 +226,21 @@ def _still_apart(members: DataFrame, percent: int) -> DataFrame:
     return met.mapInArrow(compare, "a bigint, b bigint").distinct()
 
 
+def _texts_of(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The texts of the ``wanted`` ids (doc_id), without moving most of the others.
+
+    A bit map of ``SLOTS`` hashed ids, at most 8 MB however many are wanted, goes
+    to every task and lets few other documents through to the join.
+    """
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS))
+    bit = F.expr(f"shiftleft(1L, cast(pmod(xxhash64(doc_id), {SLOTS}) % 64 AS int))")
+    bits = (wanted.select(F.floor(slot / 64).alias("part"), bit.alias("bit"))
+            .groupBy("part").agg(F.bit_or("bit").alias("bits")))
+    likely = (texts.withColumn("part", F.floor(slot / 64)).join(F.broadcast(bits), "part")
+              .where(F.col("bits").bitwiseAND(bit) != 0))
+    return likely.select(texts.columns).join(wanted, "doc_id").dropDuplicates(["doc_id"])
+
+
 def find_near_duplicates(documents: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
     """One row per document with the component of near-duplicates it belongs to.
 
@@ -249,7 +267,7 @@ def find_near_duplicates(documents: DataFrame, length: int = 5, percent: int = 8
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         wanted = pairs.select("a").union(pairs.select("b")).distinct().toDF("doc_id")
-        found = keep(texts.join(wanted, "doc_id").dropDuplicates(["doc_id"]), "texts")
+        found = keep(_texts_of(texts, wanted), "texts")
         return keep(_alike(pairs, found, length, percent), "links")
 
     links = confirmed(stars)
