@@ -7,6 +7,7 @@ words it has met and asks the tokenizer only for new ones.
 
 from __future__ import annotations
 
+import string
 from functools import lru_cache
 
 import numpy as np
@@ -14,6 +15,9 @@ from tokenizers import Tokenizer
 
 CACHED_WORDS = 1_000_000
 
+# Signs that may follow a word without changing how its letters are split.
+ENDINGS = string.punctuation.replace("'", "").encode()
+
 
 class WordEncoder:
     """Encodes UTF-8 texts to little-endian ids of ``dtype``.
@@ -28,6 +32,15 @@ class WordEncoder:
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.words: dict[bytes, bytes] = {}
         self.pieces: dict[str, bytes] = {}
+        self.endings: dict[bytes, bytes | None] = {b"": b""}
+        # What becomes of a word of plain letters, if the tokenizer leaves it whole.
+        whole = self._split(string.ascii_letters)
+        self.plain = {string.ascii_letters: bytes, string.ascii_letters.lower(): bytes.lower}.get(
+            whole[0] if len(whole) == 1 else "")
+
+    def _split(self, text: str) -> list[str]:
+        normal = self.tokenizer.normalizer.normalize_str(text)
+        return [piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
 
     def _piece(self, piece: str) -> bytes:
         ids = self.pieces.get(piece)
@@ -38,14 +51,24 @@ class WordEncoder:
             self.pieces[piece] = ids
         return ids
 
+    def _ending(self, signs: bytes) -> bytes | None:
+        """The ids of signs after a letter, or None if they are not split from it."""
+        if signs not in self.endings:
+            first, *rest = self._split("a" + signs.decode())
+            self.endings[signs] = b"".join(map(self._piece, rest)) if first == "a" else None
+        return self.endings[signs]
+
     def _word(self, word: bytes) -> bytes:
+        letters = word.rstrip(ENDINGS)
+        if self.plain and letters.isalpha():
+            ending = self._ending(word[len(letters):])
+            if ending is not None:
+                return self._piece(self.plain(letters).decode()) + ending
         text = word.decode()
         if any(a in text for a in self.added):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids,
                             self.dtype).tobytes()
-        normal = self.tokenizer.normalizer.normalize_str(text)
-        return b"".join(self._piece(p)
-                        for p, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal))
+        return b"".join(map(self._piece, self._split(text)))
 
     def encode(self, text: bytes | None) -> bytes:
         found = (text or b"").split()
