@@ -13,8 +13,8 @@ with the same set are one node from the start. Of each band's bucket, every
 member is first compared with the smallest one. What that joins needs no further
 comparison; then the members of a bucket that are still in different components are
 compared with each other, block by block, so no proposed link between different
-components is left out. Sketches are compared inside the tasks, and only pairs that
-they leave open become rows.
+components is left out. Sketches and parity maps are compared inside the tasks, and
+only pairs that they leave open become rows.
 """
 
 from __future__ import annotations
@@ -37,12 +37,15 @@ BANDS = 32
 # Five and a half standard deviations of the share of equal coordinates.
 SLACK = 18
 
+# Bits of a set's parity map.
+PARITY = 2048
+
 # Members of a bucket that are compared with each other at once.
 BLOCK = 256
 
 # Bits of the map of wanted documents.
 SLOTS = 1 << 25
-SKETCH = "doc_id bigint, n_shingles bigint, set_id binary, prints binary, bands array<bigint>"
+SKETCH = "doc_id bigint, n_shingles bigint, set_id binary, prints binary, parity binary, bands array<bigint>"
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -97,6 +100,33 @@ def sketch(found: np.ndarray, bins: int) -> np.ndarray:
     return out
 
 
+def parity(found: np.ndarray) -> bytes:
+    """A bit map of which hash slots hold an odd number of the set's members.
+
+    Each slot in which two maps differ proves one member that the sets do not share.
+    """
+    counts = np.bincount((found % np.uint64(PARITY)).astype(np.int64), minlength=PARITY)
+    return np.packbits(counts & 1).tobytes()
+
+
+def _may_link(left: tuple[np.ndarray, ...], right: tuple[np.ndarray, ...], percent: int) -> np.ndarray:
+    """Which pairs of rows (set size, sketch, parity map) may be similar enough.
+
+    Sketches rule a pair out when ``SLACK`` fewer in 100 coordinates agree than a
+    pair at the limit shows on average; parity maps when they prove more unshared
+    members than the limit allows, which never errs.
+    """
+    (size_a, prints_a, parity_a), (size_b, prints_b, parity_b) = left, right
+    unshared = np.bitwise_count(parity_a ^ parity_b).sum(axis=1, dtype=np.int64)
+    return (((prints_a == prints_b).mean(axis=1) * 100 >= percent - SLACK)
+            & (unshared * (100 + percent) <= (100 - percent) * (size_a + size_b)))
+
+
+def _matrix(column: pa.ChunkedArray | pa.Array, dtype: type) -> np.ndarray:
+    """A column of equally long binary values as rows of a matrix."""
+    return np.frombuffer(b"".join(column.to_pylist()), dtype).reshape(len(column), -1)
+
+
 def _bands(coordinates: np.ndarray) -> np.ndarray:
     key = np.arange(BANDS, dtype=np.uint64)
     for column in coordinates.reshape(BANDS, ROWS).T:
@@ -105,9 +135,10 @@ def _bands(coordinates: np.ndarray) -> np.ndarray:
 
 
 def sketch_documents(documents: DataFrame, length: int) -> DataFrame:
-    """Per document: set size, set digest, one byte of each coordinate, band keys."""
+    """Per document: set size, set digest, one byte of each coordinate, parity map, band keys."""
     schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_id", pa.binary()),
-                        ("prints", pa.binary()), ("bands", pa.list_(pa.int64()))])
+                        ("prints", pa.binary()), ("parity", pa.binary()),
+                        ("bands", pa.list_(pa.int64()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -119,7 +150,7 @@ def sketch_documents(documents: DataFrame, length: int) -> DataFrame:
                     coordinates = sketch(found, ROWS * BANDS)
                     row |= {"set_id": xxhash.xxh3_128_digest(found.tobytes()),
                             "prints": _mix(coordinates).astype(np.uint8).tobytes(),
-                            "bands": _bands(coordinates)}
+                            "parity": parity(found), "bands": _bands(coordinates)}
                 rows.append(row)
             yield pa.RecordBatch.from_pylist(rows, schema)
 
@@ -156,45 +187,42 @@ def _alike(pairs: DataFrame, texts: DataFrame, length: int, percent: int) -> Dat
 
 
 def _promising(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """Drop pairs that set sizes or sketches rule out.
-
-    Sketches do so when ``SLACK`` fewer in 100 coordinates agree than a pair at the
-    limit shows on average.
-    """
-    side = nodes.select("doc_id", "n_shingles", "prints")
+    """Drop pairs that set sizes, sketches or parity maps rule out."""
+    side = nodes.select("doc_id", "n_shingles", "prints", "parity")
     schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            a, b = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint8)
-                    .reshape(-1, ROWS * BANDS) for i in (2, 3))
-            good = pa.array((a == b).mean(axis=1) * 100 >= percent - SLACK)
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], schema=schema).filter(good)
+            left, right = ((batch[f"n_{x}"].to_numpy(), _matrix(batch[f"prints_{x}"], np.uint8),
+                            _matrix(batch[f"parity_{x}"], np.uint64)) for x in "ab")
+            good = pa.array(_may_link(left, right, percent))
+            yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], schema=schema).filter(good)
 
-    return (pairs.join(side.toDF("a", "n_a", "prints_a"), "a").join(side.toDF("b", "n_b", "prints_b"), "b")
+    return (pairs.join(side.toDF("a", "n_a", "prints_a", "parity_a"), "a")
+            .join(side.toDF("b", "n_b", "prints_b", "parity_b"), "b")
             .where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
-            .select("a", "b", "prints_a", "prints_b").mapInArrow(compare, "a bigint, b bigint"))
+            .mapInArrow(compare, "a bigint, b bigint"))
 
 
 def _still_apart(members: DataFrame, percent: int) -> DataFrame:
-    """Pairs of a bucket in different components that sizes and sketches leave open.
+    """Pairs of a bucket in different components that nothing rules out yet.
 
-    ``members`` has band, size (of the bucket), doc_id, component, n_shingles and
-    prints. A bucket is cut into blocks, and each two blocks meet in one place.
+    ``members`` has band, size (of the bucket), doc_id, component, n_shingles, prints
+    and parity. A bucket is cut into blocks, and each two blocks meet in one place.
     """
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
     met = (members.withColumn("own", F.pmod(F.xxhash64("doc_id"), blocks).cast("int"))
            .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
            .select("band", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"),
-                   "own", "doc_id", "component", "n_shingles", "prints")
+                   "own", "doc_id", "component", "n_shingles", "prints", "parity")
            .repartition("band", "x", "y").sortWithinPartitions("band", "x", "y"))
     schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
     def pairs(group: pa.Table, x: int, y: int) -> pa.RecordBatch:
         own, ids, component, size = (group[c].to_numpy() for c in ("own", "doc_id", "component", "n_shingles"))
-        prints = np.frombuffer(b"".join(group["prints"].to_pylist()), np.uint8).reshape(len(ids), -1)
+        sides = size, _matrix(group["prints"], np.uint8), _matrix(group["parity"], np.uint64)
         left, right = np.flatnonzero(own == x), np.flatnonzero(own == y)
         apart = component[left][:, None] != component[right]
         apart &= (np.minimum(size[left][:, None], size[right]) * 100
@@ -203,8 +231,9 @@ def _still_apart(members: DataFrame, percent: int) -> DataFrame:
         i, j = left[i], right[j]
         once = ids[i] > ids[j] if x == y else slice(None)
         i, j = i[once], j[once]
-        alike = np.concatenate([(prints[i[k:k + 4096]] == prints[j[k:k + 4096]]).mean(axis=1)
-                                for k in range(0, max(1, len(i)), 4096)]) * 100 >= percent - SLACK
+        alike = np.concatenate([_may_link(tuple(x[i[k:k + 4096]] for x in sides),
+                                          tuple(x[j[k:k + 4096]] for x in sides), percent)
+                                for k in range(0, max(1, len(i)), 4096)])
         i, j = i[alike], j[alike]
         return pa.RecordBatch.from_arrays([pa.array(np.maximum(ids[i], ids[j])),
                                            pa.array(np.minimum(ids[i], ids[j]))], schema=schema)
@@ -280,7 +309,7 @@ def find_near_duplicates(documents: DataFrame, length: int = 5, percent: int = 8
                                           F.count("*").alias("size"))
              .where("least < most").select("band", "size"))
     members_apart = (labelled.join(mixed, "band")
-                     .join(nodes.select("doc_id", "n_shingles", "prints"), "doc_id"))
+                     .join(nodes.select("doc_id", "n_shingles", "prints", "parity"), "doc_id"))
     rest = keep(_still_apart(members_apart, percent).join(stars, ["a", "b"], "left_anti"), "pairs")
     if not rest.isEmpty():
         joined = connected(links.union(confirmed(rest)))

@@ -79,9 +79,9 @@ def test_near_duplicates_equal_brute_force(spark, corpus, monkeypatch, block):
 def test_members_of_a_bucket_that_only_meet_each_other_are_compared(spark):
     """Two similar documents whose bucket has a smaller, unlike leader."""
     same, other = bytes(160), bytes(range(160))
-    rows = [(1, 3, i, i, 10, other if i == 1 else same) for i in (1, 2, 3)]
+    rows = [(1, 3, i, i, 10, other if i == 1 else same, bytes(256)) for i in (1, 2, 3)]
     members = spark.createDataFrame(rows, "band bigint, size bigint, doc_id bigint, component bigint, "
-                                          "n_shingles bigint, prints binary")
+                                          "n_shingles bigint, prints binary, parity binary")
     assert [tuple(r) for r in near_dedup._still_apart(members, 80).collect()] == [(3, 2)]
 
 
@@ -95,6 +95,20 @@ def test_sketch_estimates_similarity_and_fills():
     assert (near_dedup.sketch(pool[:1], 160) < np.iinfo(np.uint64).max).all()
 
 
+def test_parity_maps_rule_out_no_similar_pair():
+    import numpy as np
+    rng = np.random.default_rng(2)
+    for n in (1, 9, 90, 900, 9000):
+        pool = rng.integers(0, 2**63, n + n // 8, dtype=np.uint64)
+        near, far = (pool[:n], pool[n // 8:]), (pool[:n], np.append(pool[n // 2:], pool[:1] ^ np.uint64(1)))
+        for (a, b), linked in ((near, True), (far, False)):
+            sides = [(np.array([len(x)]), np.zeros((1, 8), np.uint8),
+                      np.frombuffer(near_dedup.parity(x), np.uint64)[None]) for x in (a, b)]
+            found = near_dedup._may_link(*sides, len(np.intersect1d(a, b)) * 100 // len(np.union1d(a, b))
+                                         if linked else 80)[0]
+            assert found if linked else not found or n in (1, 9000)
+
+
 def test_components_of_chain_and_star(spark):
     edges = [(i, i + 1) for i in range(10, 40)] + [(100, i) for i in range(101, 120)] + [(5, 5)]
     found = {r.node: r.component for r in components.connected(
