@@ -7,7 +7,9 @@ words it has met and asks the tokenizer only for new ones.
 
 from __future__ import annotations
 
+import re
 import string
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -16,7 +18,10 @@ from tokenizers import Tokenizer
 CACHED_WORDS = 1_000_000
 
 # Signs that may follow a word without changing how its letters are split.
-ENDINGS = string.punctuation.replace("'", "").encode()
+ENDINGS = re.escape(string.punctuation.replace("'", ""))
+
+# Latin letters. Left out is the one whose lower case has two characters.
+LATIN = "".join(c for c in map(chr, range(0x180)) if c.isalpha() and c != "\u0130")
 
 
 class WordEncoder:
@@ -32,42 +37,44 @@ class WordEncoder:
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.words: dict[bytes, bytes] = {}
         self.pieces: dict[str, bytes] = {}
-        self.endings: dict[bytes, bytes | None] = {b"": b""}
-        # What becomes of a word of plain letters, if the tokenizer leaves it whole.
-        whole = self._split(string.ascii_letters)
-        self.plain = {string.ascii_letters: bytes, string.ascii_letters.lower(): bytes.lower}.get(
-            whole[0] if len(whole) == 1 else "")
+        self.endings: dict[str, bytes | None] = {"": b""}
+        # What becomes of each Latin letter, if words of them stay whole.
+        self.latin = {ord(c): "".join(self._split(c)) for c in LATIN}
+        if self._split(LATIN) != [LATIN.translate(self.latin)]:
+            self.latin = {}
+        self.whole = re.compile(f"([{LATIN}]+)([{ENDINGS}]*)" if self.latin else "(?!)").fullmatch
 
     def _split(self, text: str) -> list[str]:
         normal = self.tokenizer.normalizer.normalize_str(text)
         return [piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
 
+    def _bytes(self, ids: list[int]) -> bytes:
+        return array(self.dtype.char, ids).tobytes()
+
     def _piece(self, piece: str) -> bytes:
         ids = self.pieces.get(piece)
         if ids is None:
-            ids = np.array([t.id for t in self.tokenizer.model.tokenize(piece)], self.dtype).tobytes()
+            ids = self._bytes([t.id for t in self.tokenizer.model.tokenize(piece)])
             if len(self.pieces) >= CACHED_WORDS:
                 self.pieces.clear()
             self.pieces[piece] = ids
         return ids
 
-    def _ending(self, signs: bytes) -> bytes | None:
+    def _ending(self, signs: str) -> bytes | None:
         """The ids of signs after a letter, or None if they are not split from it."""
         if signs not in self.endings:
-            first, *rest = self._split("a" + signs.decode())
+            first, *rest = self._split("a" + signs)
             self.endings[signs] = b"".join(map(self._piece, rest)) if first == "a" else None
         return self.endings[signs]
 
     def _word(self, word: bytes) -> bytes:
-        letters = word.rstrip(ENDINGS)
-        if self.plain and letters.isalpha():
-            ending = self._ending(word[len(letters):])
-            if ending is not None:
-                return self._piece(self.plain(letters).decode()) + ending
         text = word.decode()
+        if found := self.whole(text):
+            ending = self._ending(found[2])
+            if ending is not None:
+                return self._piece(found[1].translate(self.latin)) + ending
         if any(a in text for a in self.added):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids,
-                            self.dtype).tobytes()
+            return self._bytes(self.tokenizer.encode(text, add_special_tokens=False).ids)
         return b"".join(map(self._piece, self._split(text)))
 
     def encode(self, text: bytes | None) -> bytes:
