@@ -2,11 +2,10 @@
 
 Each relation is one ``spark.read.jdbc`` with a query that projects only the
 columns the crawl uses and can leave out the server's own schemas. Reads are split
-into parallel JDBC partitions by schema: the schema names (one row each, read
-first from ``schemata``) are dealt into ``buckets`` predicates of the form
-``table_schema IN (...)``, so a server with many schemas is read by a bounded
-number of concurrent connections, and a schema is never split across two.
-Results are cast to the declared schemas the rest of the package expects.
+into parallel JDBC partitions by a checksum of the table name (MySQL's ``CRC32``),
+so a schema that holds most tables is spread over all connections, whose number
+is bounded by ``buckets``. Results are cast to the declared schemas the rest of the
+package expects.
 """
 
 from __future__ import annotations
@@ -37,18 +36,11 @@ RELATIONS: dict[str, tuple[str, str, T.StructType]] = {
 }
 
 
-def _quote(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "''") + "'"
-
-
-def schema_predicates(schemas: list[str], column: str, buckets: int) -> list[str]:
-    """Deal sorted schema names round-robin into at most ``buckets`` ``IN`` predicates."""
-    names = sorted(set(schemas))
-    if not names:
-        return []
-    n = max(1, min(buckets, len(names)))
-    groups = [names[k::n] for k in range(n)]
-    return [f"{column} IN ({', '.join(_quote(s) for s in g)})" for g in groups if g]
+def table_predicates(buckets: int) -> list[str]:
+    """Conditions that deal rows into ``buckets`` parts; a table's rows stay together."""
+    if buckets < 1:
+        raise ValueError(f"buckets must be at least 1, got {buckets}")
+    return [f"MOD(CRC32(table_name), {buckets}) = {k}" for k in range(buckets)]
 
 
 def _query(relation: str, exclude_system: bool) -> tuple[str, str, T.StructType]:
@@ -67,34 +59,22 @@ def _typed(df: DataFrame, declared: T.StructType) -> DataFrame:
 
 
 def scan_sql_catalog(spark: SparkSession, url: str, relation: str, properties: dict[str, str],
-                     schemas: list[str] | None = None, buckets: int = 16,
-                     exclude_system: bool = False) -> DataFrame:
-    """Read one information-schema relation; parallel per schema when ``schemas`` is given.
+                     buckets: int = 16, exclude_system: bool = False) -> DataFrame:
+    """Read one information-schema relation over ``buckets`` connections (schemata: one).
 
     ``properties`` carries the driver class and credentials (``user``,
     ``password``, ``driver``, ``fetchsize`` ...). Filters and projections on
     the result are pushed to the database where JDBC can express them.
     """
-    table, schema_col, declared = _query(relation, exclude_system)
-    if schemas:
-        df = spark.read.jdbc(url, table, predicates=schema_predicates(schemas, schema_col, buckets),
-                             properties=properties)
-    else:
-        df = spark.read.jdbc(url, table, properties=properties)
-    return _typed(df, declared)
+    table, _, declared = _query(relation, exclude_system)
+    if relation == "schemata":
+        return _typed(spark.read.jdbc(url, table, properties=properties), declared)
+    return _typed(spark.read.jdbc(url, table, predicates=table_predicates(buckets),
+                                  properties=properties), declared)
 
 
 def read_sql_catalog(spark: SparkSession, url: str, properties: dict[str, str],
                      buckets: int = 16) -> dict[str, DataFrame]:
-    """All four relations; schemata first, whose names then split the other reads.
-
-    The schema names gathered on the driver are one short string per schema,
-    the least any JDBC partitioning can know.
-    """
-    schemata = scan_sql_catalog(spark, url, "schemata", properties)
-    names = [r[0] for r in schemata.select("schema_name").where(F.col("schema_name").isNotNull())
-             .distinct().collect()]
-    out = {"src_schemata": schemata}
-    for relation in ("tables", "partitions", "columns"):
-        out[f"src_{relation}"] = scan_sql_catalog(spark, url, relation, properties, names, buckets)
-    return out
+    """All four relations, by the names of their stored tables."""
+    return {f"src_{relation}": scan_sql_catalog(spark, url, relation, properties, buckets)
+            for relation in RELATIONS}

@@ -20,6 +20,7 @@ import uuid
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -33,6 +34,14 @@ OUTPUT = "qualified_name string, last_update_ms long, stale_at_ms long"
 STATE = "last_update_ms long"
 
 
+def _latest_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        latest = (pa.Table.from_batches([batch]).group_by("qualified_name")
+                  .aggregate([("update_time", "max")]))
+        yield from (latest.select(["qualified_name", "update_time_max"])
+                    .rename_columns(["qualified_name", "update_time"]).to_batches())
+
+
 def _watch(threshold_ms: int):
     def step(key: tuple, batches: Iterator[pd.DataFrame],
              state: GroupState) -> Iterator[pd.DataFrame]:
@@ -78,9 +87,15 @@ def read_update_stream(spark: SparkSession, path: str, glob: str | None = None,
 
 def stream_stale_tables(updates: DataFrame, threshold_days: int = 30,
                         delay: str = "10 days") -> DataFrame:
-    """Streaming DataFrame of tables as they turn stale by event time."""
-    events = (updates.select("qualified_name", "update_time",
-                             F.unix_millis("update_time").alias("update_ms"))
+    """Streaming DataFrame of tables as they turn stale by event time.
+
+    Only the latest update of each table in each Arrow batch is shuffled, so a
+    table with most of the events costs its state call no more than others.
+    Updates without a time are ignored.
+    """
+    latest = (updates.where(F.col("update_time").isNotNull()).select("qualified_name", "update_time")
+              .mapInArrow(_latest_per_batch, "qualified_name string, update_time timestamp"))
+    events = (latest.withColumn("update_ms", F.unix_millis("update_time"))
               .withWatermark("update_time", delay))
     stale = events.groupBy("qualified_name").applyInPandasWithState(
         _watch(threshold_days * DAY_MS), OUTPUT, STATE, "append",

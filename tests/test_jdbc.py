@@ -2,14 +2,14 @@
 
 import pytest
 
-from metaloom.sources.jdbc import _query, schema_predicates
+from metaloom.sources.jdbc import _query, table_predicates
 
 
-def test_predicates_deal_schemas_into_buckets():
-    preds = schema_predicates(["b", "a", "c", "a", "it's"], "table_schema", 2)
-    assert preds == ["table_schema IN ('a', 'c')", "table_schema IN ('b', 'it''s')"]
-    assert schema_predicates([], "table_schema", 4) == []
-    assert len(schema_predicates([f"s{i}" for i in range(10)], "x", 64)) == 10
+def test_predicates_deal_every_table_into_one_bucket():
+    assert table_predicates(2) == ["MOD(CRC32(table_name), 2) = 0", "MOD(CRC32(table_name), 2) = 1"]
+    assert len(table_predicates(64)) == 64
+    with pytest.raises(ValueError):
+        table_predicates(0)
 
 
 def test_queries_project_and_can_drop_system_schemas():

@@ -1,5 +1,6 @@
 import datetime as dt
 
+import pyarrow as pa
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -8,7 +9,7 @@ from metaloom.operators import runs as rn
 from metaloom.sinks.archive import read_archive
 from metaloom.sources.tables import read_table
 from metaloom.streaming.run_archive import read_run_stream, stream_run_archive
-from metaloom.streaming.stale_watch import read_update_stream, start_stale_watch
+from metaloom.streaming.stale_watch import _latest_per_batch, read_update_stream, start_stale_watch
 from tests.oracle import sf_dir
 
 
@@ -68,6 +69,14 @@ def test_stale_watch_agrees_with_batch_at_final_watermark(spark, scratch):
         assert abs((when - expected[name]) / dt.timedelta(milliseconds=1)) < 1
 
 
+def test_stale_watch_shuffles_the_latest_update_of_each_table():
+    at = [dt.datetime(2024, 1, d) for d in (3, 9, 5, 1)]
+    batch = pa.RecordBatch.from_pydict({"qualified_name": ["a", "a", "a", None], "update_time": at})
+    (latest,) = _latest_per_batch(iter([batch]))
+    assert latest.to_pydict() == {"qualified_name": ["a", None], "update_time": [at[1], at[3]]}
+    assert list(_latest_per_batch(iter([batch.slice(0, 0)]))) == []
+
+
 def test_stale_watch_in_one_batch_equals_batch_form(spark, scratch):
     updates = read_table(spark, sf_dir("sf0.001"), "table_updates")
     updates.coalesce(1).write.parquet(f"{scratch}/landing")
