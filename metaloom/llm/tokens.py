@@ -15,7 +15,8 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 1_000_000
+# At most some 100 MB a worker, which outlives the task.
+CACHED_WORDS = 250_000
 
 # Signs that may follow a word without changing how its letters are split.
 ENDINGS = re.escape(string.punctuation.replace("'", ""))
