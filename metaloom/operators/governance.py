@@ -102,6 +102,39 @@ def upsert_announcements(assets: DataFrame, notices: DataFrame) -> tuple[DataFra
     return snapshot, outcomes
 
 
+def refresh_stale_notices(assets: DataFrame, updates: DataFrame, as_of_ms: int,
+                          threshold_days: int = 30) -> tuple[DataFrame, DataFrame]:
+    """Set missing stale-table notices and clear those of tables that are fresh again.
+
+    A table's last update is the latest that any Table asset or update event of its
+    qualified name gives (null and 0 are unknown); without one its announcement stays.
+    Returns ``(snapshot, changes)``: every asset with its announcement as it should
+    be, and one row per asset that differs. On that snapshot nothing is left to do.
+    """
+    _check_threshold(threshold_days)
+    is_table = F.col("type_name") == "Table"
+    times = (assets.where(is_table).select("qualified_name", F.timestamp_millis("update_time").alias("_last"))
+             .unionByName(updates.select("qualified_name", F.col("update_time").alias("_last"))))
+    latest = (times.where(F.unix_micros("_last") != 0).groupBy(F.col("qualified_name").alias("_qn"))
+              .agg(F.max("_last").alias("_last")))
+    stale = F.col("_last") < F.timestamp_millis(F.lit(as_of_ms - threshold_days * DAY_MS))
+    noticed = F.coalesce((F.col("announcement_type") == STALE_TYPE)
+                         & (F.col("announcement_title") == STALE_TITLE), F.lit(False))
+    message = F.format_string(STALE_MESSAGE, millis_to_iso(F.unix_millis("_last")),
+                              millis_to_iso(F.lit(as_of_ms)))
+    decided = (assets.join(latest, is_table & (F.col("qualified_name") == F.col("_qn")), "left")
+               .withColumn("_action", F.when(stale & ~noticed, "SET").when(~stale & noticed, "CLEAR")))
+    to_set, changed = F.col("_action") == "SET", F.col("_action").isNotNull()
+    notice = dict(zip(ANNOUNCEMENT_FIELDS, (F.lit(STALE_TYPE), F.lit(STALE_TITLE), message)))
+    snapshot = decided.select(*[
+        F.when(to_set, notice[c]).when(~changed, F.col(c)).alias(c) if c in notice else F.col(c)
+        for c in assets.columns])
+    changes = decided.where(changed).select(
+        "guid", "qualified_name", F.col("_action").alias("action"), F.col("_last").alias("last_update_time"),
+        F.when(to_set, message).alias("announcement_message"))
+    return snapshot, changes
+
+
 def freshness_totals(tables: DataFrame, as_of_ms: int, threshold_days: int,
                      outcomes: DataFrame) -> DataFrame:
     """One row: tables read, stale, tagged and failed, over the whole input.

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metaloom.functions.selection import scope_match
+from metaloom.functions.text import strip_ws
 
 # Schemas of the database server itself, never crawled.
 SYSTEM_SCHEMAS = ("information_schema", "performance_schema", "mysql", "sys")
@@ -198,3 +199,23 @@ def extract_columns(columns: DataFrame, scope: Scope = Scope(), ordered: bool =
 def order_columns(columns: DataFrame) -> DataFrame:
     """Order columns by schema, table and position (code-point order for text)."""
     return columns.orderBy("table_schema", "table_name", "ordinal_position")
+
+
+def suggest_descriptions(columns: DataFrame) -> DataFrame:
+    """For each undescribed column, the commonest comment of columns of the same name.
+
+    Comments are compared exactly, white space at their ends aside; at a tie the
+    least text wins. ``support`` columns of that name carry the suggestion, of
+    ``described`` that have a comment. Columns whose name is described nowhere give
+    no row. Comments are counted before the join, which then sees one row per name.
+    """
+    comment = F.coalesce(strip_ws(F.col("column_comment")), F.lit(""))
+    named = drop_system_schemas(columns).select(*TABLE_KEYS, "column_name", comment.alias("comment"))
+    carried = (named.where(F.col("comment") != "").groupBy("column_name", "comment")
+               .agg(F.count("*").alias("support")))
+    best = carried.groupBy("column_name").agg(
+        F.min(F.struct(-F.col("support"), "comment")).alias("best"), F.sum("support").alias("described"))
+    best = best.select("column_name", F.col("best.comment").alias("suggestion"),
+                       (-F.col("best.col1")).alias("support"), "described")
+    return named.where(F.col("comment") == "").drop("comment").join(best, "column_name").select(
+        *TABLE_KEYS, "column_name", "suggestion", "support", "described")

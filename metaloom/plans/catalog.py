@@ -19,6 +19,7 @@ from metaloom.functions.names import qualified_name
 from metaloom.functions.selection import scope_match
 from metaloom.operators import entities as ent
 from metaloom.operators import relational as rel
+from metaloom.operators.changes import COLUMN_KEYS, compare_crawls
 from metaloom.operators.contracts import column_entity_contract, validate_contract
 from metaloom.operators.preflight import preflight_sql_catalog as _preflight
 from metaloom.session import run_folder
@@ -177,6 +178,11 @@ def to_entities(spark: SparkSession, tables_dir: str, conn: str = DEFAULT_CONN)
                        ent.FLAT_TABLE)
 
 
+def suggest_descriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Descriptions for undescribed columns, from columns of the same name elsewhere."""
+    return rel.suggest_descriptions(read_table(spark, tables_dir, "src_columns"))
+
+
 # --- Zones ----------------------------------------------------------------------
 
 def _root(spark: SparkSession, job: str, root: str | None) -> str:
@@ -294,3 +300,29 @@ def crawl_sql_catalog(spark: SparkSession, tables_dir: str, conn: str = DEFAULT_
     root = _root(spark, "crawl_sql_catalog", root)
     return run_sql_crawl(spark, tables_dir, root, _ctx(conn, tenant, connector),
                          _scope(include, exclude, temp)).entities
+
+
+def publish_changes(previous: DataFrame, tables: DataFrame, partitions: DataFrame, columns: DataFrame,
+                    root: str, conn: str = DEFAULT_CONN) -> DataFrame:
+    """Write what differs between the previous crawl and a new one; return the differences.
+
+    ``previous`` holds the columns of the previous crawl, as kept under ``root/raw/crawl``
+    by the run before. The new crawl (columns of known tables outside the system schemas)
+    is kept there for the next run, so ``root`` must be another folder than that run's.
+    Added and changed entities go to the transformed zone, and removed ones are listed
+    in ``root/raw/removed``, to be deleted from the catalog.
+    """
+    spark = columns.sparkSession
+    current = rel.drop_system_schemas(columns).join(tables.select(*rel.TABLE_KEYS), rel.TABLE_KEYS, "left_semi")
+    write_raw(current, root, "crawl")
+    current = scan_raw(spark, root, "crawl", current.schema)
+    changes = compare_crawls(rel.drop_system_schemas(previous), current, conn)
+    write_raw(changes, root, "changes")
+    changes = scan_raw(spark, root, "changes", changes.schema)
+    write_raw(changes.where("change = 'REMOVED'"), root, "removed")
+    ctx = _ctx(conn, "default", "mysql")
+    for name, keys, extracted in (("TABLE", rel.TABLE_KEYS, rel.extract_tables(tables, partitions, rel.Scope())),
+                                  ("COLUMN", COLUMN_KEYS, rel.extract_columns(current, ordered=False))):
+        renewed = changes.where((F.col("type_name") == name) & (F.col("change") != "REMOVED")).select(*keys)
+        write_entities(ent.to_entities(extracted.join(renewed, keys, "left_semi"), name.lower(), ctx), root, name)
+    return changes

@@ -111,6 +111,20 @@ def audit_freshness(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_A
                                root).totals
 
 
+def refresh_stale_notices(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF,
+                          threshold_days: int = 30, root: str | None = None) -> DataFrame:
+    """Bring stale-table notices up to date from assets and update events.
+
+    Writes the new asset snapshot to ``root/assets``; returns the assets that changed.
+    """
+    root = root or make_dirs(spark, run_folder(spark, "refresh_stale_notices"))
+    snapshot, changes = gov.refresh_stale_notices(
+        _assets(spark, tables_dir), read_table(spark, tables_dir, "table_updates"),
+        iso_literal_millis(as_of), threshold_days)
+    snapshot.write.mode("overwrite").parquet(f"{root}/assets")
+    return changes
+
+
 # --- Descriptions -----------------------------------------------------------------
 
 def owned_assets(spark: SparkSession, tables_dir: str, owner: str | None = None) -> DataFrame:

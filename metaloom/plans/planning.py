@@ -16,6 +16,7 @@ from metaloom.functions.selection import Selection
 from metaloom.functions.text import clean_description
 from metaloom.operators import entities as ent
 from metaloom.operators import hierarchy as hier
+from metaloom.operators import lineage
 from metaloom.operators.preflight import preflight_rest_catalog as _preflight
 from metaloom.plans.catalog import CrawlResult
 from metaloom.session import run_folder
@@ -232,3 +233,20 @@ def crawl_rest_catalog(spark: SparkSession, tables_dir: str, conn: str = DEFAULT
     return run_rest_crawl(spark, tables_dir, root, _ctx(conn, tenant), selection,
                           detail_url).entities
 
+
+def model_lineage(spark: SparkSession, tables_dir: str, conn: str = DEFAULT_CONN,
+                  root: str | None = None) -> DataFrame:
+    """Which models each live page and its app depend on.
+
+    The pages' model entries are landed first; those without a usable model id go to
+    ``root/raw/rejects_model`` with their page.
+    """
+    root = root or make_dirs(spark, run_folder(spark, "model_lineage"))
+    pages = selected_pages(_pages(spark, tables_dir), live_apps(spark, tables_dir),
+                           read_table(spark, tables_dir, "page_details"), Selection.of("{}", "{}"))
+    entries = lineage.model_entries(pages, conn)
+    write_raw(entries, root, "model")
+    landed = scan_raw(spark, root, "model", entries.schema)
+    write_raw(landed.where(F.col("model_id").isNull()).select("page_qualified_name", "entry"), root,
+              "rejects_model")
+    return lineage.model_lineage(landed)
