@@ -7,9 +7,17 @@ import re
 from dataclasses import dataclass
 
 # Elements whose content is never text of the page.
-UNSEEN = "head|script|style|noscript|template|svg|iframe|object|canvas|select|textarea"
+UNSEEN = "title|script|style|noscript|template|svg|iframe|object|canvas|select|textarea"
+# Elements that can stand in a head.
+IN_HEAD = "base|basefont|bgsound|link|meta|noframes|noscript|script|style|template|title"
 PARTS = re.compile(
-    rf"<!--.*?(?:-->|$)|<({UNSEEN})\b[^>]*>.*?(?:</\1\s*>|$)|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>|<[!?][^>]*>",
+    r"<!--.*?(?:-->|$)"
+    # A head goes to its end tag. That is optional: if anything else starts first,
+    # only the start tag is skipped, and what the head holds is unseen by itself.
+    rf"|<head(?=[\s/>])[^>]*>(?:(?:[^<]|<(?!/head\b|(?!(?:{IN_HEAD})\b)[a-z]))*+</head\s*>)?"
+    # One that closes itself is empty.
+    rf"|<({UNSEEN})\b[^>]*(?:(?<=/)>|>.*?(?:</\1\s*>|$))"
+    r"|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>|<[!?][^>]*>",
     re.DOTALL | re.IGNORECASE)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 

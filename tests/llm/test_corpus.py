@@ -136,6 +136,23 @@ def test_blocks_of_broken_markup():
     assert [b.text for b in page_blocks("a<p>b<!-- c --><br>d<script>e")] == ["a", "b d"]
 
 
+@pytest.mark.parametrize("head", [
+    "<head><title>T</title><meta charset=utf-8><style>p{}</style><body>",
+    "<head><title>T</title><script>var a = '<p>';</script>",
+    "<head><title>T</title><link rel=icon href=i></head><body>",
+    "<head><title>T</title><noscript><img src=i></noscript><script src='a'/></head><body>",
+    "<head><title>T</head><body>"])
+def test_head_ends_without_its_end_tag(head):
+    page = f"<!doctype html><html>{head}<article><p>One</p><script>w('<head></head>')</script><p>Two</article>"
+    assert [(b.text, b.path[-1]) for b in page_blocks(page)] == [("One", "p"), ("Two", "p")]
+    assert not any("head" in b.path for b in page_blocks(page))
+
+
+def test_svg_that_closes_itself_is_empty():
+    page = "<p>One <svg class='i' /> two</p><p>Three <svg><text>no</text></svg>four</p><svg/><p>Five"
+    assert [b.text for b in page_blocks(page)] == ["One two", "Three four", "Five"]
+
+
 def test_chat_events_fold_render_and_read_back(spark):
     said = "\\b <|end|> \\l <|turn|>"  # made up of the template's own marks
     events = [(1, 1, 1, "user", "delta", said), (1, 2, 2, "assistant", "delta", "draft"), (1, 3, 2, None, "regenerate", None),
