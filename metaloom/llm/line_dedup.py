@@ -7,6 +7,11 @@ interval of the suffix array whose longest common prefix has that many lines.
 Prefixes of any length between are two overlapping ranked ones. An interval whose
 common prefix has enough words is a repeated passage; its first occurrence stays.
 
+Of a passage, only the shortest parts with enough words are looked up: from each of
+its lines on, and up to each of its lines. Every line of a repeated passage is in
+such a part, and each part occurs wherever the passage does. So a passage is found
+in its whole length, whichever earlier text it agrees with for longest.
+
 Only suffixes that still have an equal are carried on, and doubling ends when the
 prefixes have enough words, so the number of passes does not grow with the data.
 """
@@ -37,9 +42,12 @@ def _lines(documents: DataFrame, min_words: int) -> DataFrame:
     """One row per line that has words, numbered among those of its document.
 
     ``need`` is how many lines from here on have ``min_words`` words (0: too few).
+    ``back`` is how many lines up to here have them (0: too few, or these lines are
+    already the ``need`` of their first one).
     """
     schema = pa.schema([("doc", pa.int64()), ("content", pa.int64()), ("line", pa.int64()),
-                        ("high", pa.int64()), ("low", pa.int64()), ("need", pa.int64())])
+                        ("high", pa.int64()), ("low", pa.int64()), ("need", pa.int64()),
+                        ("back", pa.int64())])
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -54,8 +62,11 @@ def _lines(documents: DataFrame, min_words: int) -> DataFrame:
                 number = np.arange(len(lines))
                 need = np.searchsorted(total, total[:-1] + min_words) - number
                 need[need + number > len(lines)] = 0
+                first = np.searchsorted(total, total[1:] - min_words, "right") - 1
+                back = number - first + 1
+                back[(first < 0) | (need[first] == back)] = 0
                 for column, values in zip(columns, (np.full(len(lines), doc), np.full(len(lines), content),
-                                                    number, ids[:, 0], ids[:, 1], need)):
+                                                    number, ids[:, 0], ids[:, 1], need, back)):
                     column.append(values)
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c), pa.int64()) for c in columns],
                                              schema=schema)
@@ -77,15 +88,16 @@ def _ranked(suffixes: DataFrame, keys: list[str]) -> DataFrame:
 def repeated_runs(documents: DataFrame, min_words: int = 50) -> DataFrame:
     """Runs of lines that occurred before: doc, content, first_line, n_lines.
 
-    Each run has at least ``min_words`` words and goes on for as long as it agrees
-    with the first occurrence of its first ``min_words`` words. Runs may overlap.
+    Each run has at least ``min_words`` words, and no more lines than that takes.
+    Runs overlap; together they cover every longer run that occurred before.
     Documents count in the order of their ids; lines without words do not count.
     """
     lines = keep(_lines(documents, min_words).distinct(), "lines")
     docs = running_total(lines.groupBy(*DOCUMENT).agg(F.count("*").alias("n_lines")), DOCUMENT,
                          F.col("n_lines"), "start")
     placed = keep(lines.join(docs, DOCUMENT).withColumn("pos", F.col("start") + F.col("line")), "placed")
-    starts = placed.where("need > 0").select("pos", "need")
+    starts = (placed.where("need > 0").select("pos", "need").union(
+        placed.where("back > 0").select(F.col("pos") - F.col("back") + 1, "back")))
     longest = starts.agg(F.max("need")).first()[0] or 0
 
     ranks = _ranked(placed.select("pos", "high", "low"), ["high", "low"])
@@ -96,7 +108,7 @@ def repeated_runs(documents: DataFrame, min_words: int = 50) -> DataFrame:
                     .join(ranks, "pos").withColumn("end", F.col("pos") + F.col("need")).join(ends, "end"))
         firsts = prefixes.groupBy("need", "rank", "rest").agg(F.min("pos").alias("first"))
         copies = (prefixes.join(firsts, ["need", "rank", "rest"]).where("pos > first")
-                  .select("pos", "first", "need"))
+                  .select("pos", "need"))
         found = copies if found is None else found.union(copies)
         if 2 * length <= longest:
             # Both halves must lie in one document.
@@ -107,26 +119,8 @@ def repeated_runs(documents: DataFrame, min_words: int = 50) -> DataFrame:
         length *= 2
     if found is None:
         return placed.select(*DOCUMENT, F.col("line").alias("first_line"), F.col("need").alias("n_lines")).limit(0)
-    found = keep(found, "copies")
-
-    # A run whose successor copies the successor of its first occurrence goes on with
-    # that one; only the last of such a chain is compared line by line.
-    following = found.select((F.col("pos") - 1).alias("pos"), (F.col("first") - 1).alias("first"))
-    last = found.join(following, ["pos", "first"], "left_anti")
-    texts = placed.groupBy("start").agg(F.array_sort(F.collect_list(F.struct("line", "high", "low"))).alias("lines"))
-    where = placed.select("pos", "start", "line")
-    for side, at in (("copy", "pos"), ("source", "first")):
-        here = where.select(F.col("pos").alias(at), F.col("start").alias("start"), F.col("line").alias("line"))
-        rest = F.slice("lines", (F.col("line") + F.col("need") + 1).cast("int"), F.size("lines"))
-        last = (last.join(here, at).join(texts, "start")
-                .withColumn(side, F.transform(rest, lambda x: F.struct(x["high"], x["low"])))
-                .drop("start", "line", "lines"))
-    agree = F.zip_with("copy", "source", lambda a, b: a.eqNullSafe(b))
-    further = F.array_position(agree, F.lit(False))
-    last = last.select("pos", "first", F.when(further > 0, further - 1).otherwise(F.size("copy")).alias("further"))
-    return (found.join(last, ["pos", "first"], "left").join(placed.select(*DOCUMENT, "pos", "line"), "pos")
-            .select(*DOCUMENT, F.col("line").alias("first_line"),
-                    (F.col("need") + F.coalesce("further", F.lit(0))).alias("n_lines")))
+    return (found.join(placed.select(*DOCUMENT, "pos", "line"), "pos")
+            .select(*DOCUMENT, F.col("line").alias("first_line"), F.col("need").alias("n_lines")))
 
 
 def delete_repeated_runs(documents: DataFrame, min_words: int = 50) -> DataFrame:

@@ -121,25 +121,27 @@ def test_repeated_line_runs_equal_brute_force(spark):
     pool = [sentence(rng, rng.choice([1, 3, 6, 12])) for _ in range(8)]
     texts = ["\n".join(rng.choice([*pool, "", sentence(rng, 4)]) for _ in range(rng.randrange(14)))
              for _ in range(40)] + [None, ""]
-    first, expected = {}, {}
-    lines = {i: [x for x in (t or "").split("\n") if x] for i, t in enumerate(texts)}
-    for i, own in lines.items():
-        gone = set()
+    seen, expected = set(), {}
+    for i, t in enumerate(texts):
+        own, gone = [x for x in (t or "").split("\n") if x], set()
         for s in range(len(own)):
-            n = next((n for n in range(1, len(own) - s + 1)
-                      if sum(len(x.split()) for x in own[s:s + n]) >= 10), None)
-            if n is None:
-                continue
-            doc, at = first.setdefault(tuple(own[s:s + n]), (i, s))
-            if (doc, at) != (i, s):
-                while s + n < len(own) and at + n < len(lines[doc]) and own[s + n] == lines[doc][at + n]:
-                    n += 1
-                gone |= set(range(s, s + n))
+            runs = [tuple(own[s:e]) for e in range(s + 1, len(own) + 1)
+                    if sum(len(x.split()) for x in own[s:e]) >= 10]
+            longest = max((len(run) for run in runs if run in seen), default=0)
+            gone |= set(range(s, s + longest))
+            seen.update(runs)
         expected[i] = (len(gone), [x for j, x in enumerate(own) if j not in gone])
     rows = line_dedup.delete_repeated_runs(frame(spark, list(enumerate(texts))), min_words=10).collect()
     assert {r.doc_id: (r.n_deleted, [x for x in (r.text or "").split("\n") if x]) for r in rows} == expected
 
 
+def test_repeated_run_follows_the_earlier_text_it_agrees_with_longest(spark):
+    a, b, x, y, z = (sentence(random.Random(i), n) for i, n in enumerate([12, 4, 5, 5, 5]))
+    texts = [f"{a}\n{x}", f"{a}\n{b}\n{y}", f"{a}\n{b}\n{z}", f"{z}\n{b}\n{a}"]
+    rows = line_dedup.delete_repeated_runs(frame(spark, list(enumerate(texts))), min_words=10).collect()
+    assert {r.doc_id: r.text for r in rows} == {0: texts[0], 1: f"{b}\n{y}", 2: z, 3: f"{z}\n{b}"}
+
+
 def test_empty_tables(spark):
     none = frame(spark, [])
     assert exact_dedup.deduplicate(none).count() == 0
