@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metaloom.llm.components import connected
-from metaloom.llm.tables import keep
+from metaloom.llm.tables import keep, numbered
 
 ROWS = 5
 BANDS = 32
@@ -323,6 +323,14 @@ def find_near_duplicates(documents: DataFrame, length: int = 5, percent: int = 8
 
 
 def drop_near_duplicates(documents: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
-    """One document of each component, with all its columns."""
-    gone = find_near_duplicates(documents, length, percent).where("NOT kept").select("doc_id")
-    return documents.join(gone, "doc_id", "left_anti").select(documents.columns)
+    """One document of each component, with all its columns: the one with the smallest doc_id.
+
+    Rows are compared as such, so those with a null or repeated doc_id are judged by
+    their own text. A null doc_id counts as larger than all others.
+    """
+    rows = numbered(documents)
+    found = find_near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), length, percent)
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    kept = (found.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
+            .groupBy("component_id").agg(F.min(order).alias("first")).select("first._row"))
+    return rows.join(kept, "_row", "left_semi").select(documents.columns)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from metaloom.session import run_folder
 
@@ -20,3 +21,8 @@ def keep(df: DataFrame, name: str) -> DataFrame:
     folder = run_folder(df.sparkSession, name)
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def numbered(df: DataFrame) -> DataFrame:
+    """``df`` with a column ``_row`` that tells even equal rows apart, however often it is read."""
+    return keep(df.withColumn("_row", F.monotonically_increasing_id()), "rows")

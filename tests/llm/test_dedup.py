@@ -52,6 +52,22 @@ def test_exact_copies_equal_brute_force(spark, corpus):
     assert kept.columns == ["doc_id", "text", "digest", "rank", "component"]
 
 
+def test_rows_with_null_and_repeated_ids_stay_once_per_text(spark):
+    a, b, c, d = (sentence(random.Random(i), 40) for i in range(4))
+    rows = [(None, a), (None, b), (None, b), (7, c), (7, c), (7, d), (3, d + " "), (8, None), (8, "")]
+    kept = exact_dedup.drop_copies(frame(spark, rows)).collect()
+    assert (sorted((r.doc_id or 0, r.text or "") for r in kept)
+            == sorted([(0, a), (0, b), (7, c), (3, d + " "), (8, "")]))
+
+
+def test_near_copies_with_null_and_repeated_ids_are_judged_by_their_text(spark):
+    a, b, c, d = (sentence(random.Random(i), 80) for i in range(4))
+    rows = [(None, a), (None, b), (None, b + " x"), (7, c), (7, c), (7, d), (3, d + " x"), (9, a + " x"), (8, None), (8, "")]
+    kept = near_dedup.drop_near_duplicates(frame(spark, rows)).collect()
+    found = sorted((r.doc_id or 0, (r.text or "").removesuffix(" x")) for r in kept)
+    assert found == sorted([(0, b), (7, c), (3, d), (9, a), (8, ""), (8, "")])
+
+
 def near_expected(corpus, length, percent):
     sets = {}
     for i, t in corpus:
