@@ -196,8 +196,8 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
     rows each give a row, repeated items count once. Items are searched in blocks
     of about ``block_bytes`` of text, the most that is sent to each executor.
     """
-    texts = benchmark.select(F.col("item_id").cast("string").alias("item_id"),
-                             F.col("text").cast("binary").alias("text"))
+    texts = keep(benchmark.select(F.col("item_id").cast("string").alias("item_id"),
+                                  F.col("text").cast("binary").alias("text")).distinct(), "items")
     size = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = size // block_bytes + 1
     found = None

@@ -44,6 +44,15 @@ def test_contamination_equals_brute_force(spark):
         assert {r.doc_id: (r.n_words, r.n_hit, r.item_ids) for r in rows} == expected
 
 
+def test_repeated_items_take_no_room_in_a_block(spark, monkeypatch):
+    built, build = [], decontaminate.build_index
+    monkeypatch.setattr(decontaminate, "build_index", lambda *a: built.append(a) or build(*a))
+    docs = spark.createDataFrame([(1, "x alpha beta"), (2, "gamma")], DOCS)
+    items = spark.createDataFrame([(9, "alpha beta")] * 50, "item_id bigint, text string")
+    rows = decontaminate.find_contamination(docs, items, block_bytes=20).collect()
+    assert {r.doc_id: r.item_ids for r in rows} == {1: ["9"], 2: []} and len(built) == 1
+
+
 def test_near_words_in_another_order_are_proximity_matches(spark):
     docs = spark.createDataFrame([(1, "delta x gamma beta alpha"), (2, "alpha " + "x " * 30 + "beta gamma delta")], DOCS)
     items = spark.createDataFrame([(9, "alpha beta gamma delta")], "item_id bigint, text string")
