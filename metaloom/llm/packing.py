@@ -1,17 +1,17 @@
 """Packing of documents into training sequences of several permitted lengths.
 
 Pieces are packed in blocks of some ten thousand, chosen by hash, so that blocks
-are alike and no task sees more than one. In a block the longest piece left opens
-a bin. For every permitted length that holds it, the rest is filled with the
-longest piece that fits, again and again; the length that costs least per token
-it would hold is opened. At the end each bin shrinks to the smallest length that
-holds its contents.
+are alike and no task sees more than one. In a block the pieces are placed from the
+longest to the shortest, each in the open bin with the least room that still holds
+it. If there is none, a bin is opened, of the permitted length that costs least per
+token it could hold of the pieces left. At the end each bin shrinks to the smallest
+length that holds its contents.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_right, insort
-from collections import defaultdict
+from bisect import bisect_left, bisect_right, insort
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -50,41 +50,43 @@ def bin_cost(capacity: int, quadratic_at: int = 32768) -> float:
     return capacity * (1 + capacity / quadratic_at)
 
 
-def _fill(lengths: list[int], left: dict[int, int], capacity: int) -> list[int]:
-    """Lengths to put into one bin: the longest that fits, until none does."""
-    taken, room, at = [], capacity, len(lengths)
-    used: dict[int, int] = defaultdict(int)
+def _filled(lengths: list[int], left: dict[int, int], capacity: int) -> int:
+    """Tokens that a new bin could hold: the longest piece that fits, until none does."""
+    room, at = capacity, len(lengths)
     while at := bisect_right(lengths, room, 0, at):
         longest = lengths[at - 1]
-        n = min(left[longest] - used[longest], room // longest)
-        if n:
-            taken += [longest] * n
-            used[longest] += n
-            room -= n * longest
+        room -= min(left[longest], room // longest) * longest
         at -= 1
-    return taken
+    return capacity - room
 
 
 def pack(sizes: np.ndarray, capacities: tuple[int, ...] = CAPACITIES) -> list[tuple[int, list[int]]]:
     """Bins as (capacity, indices into ``sizes``); no size may exceed the largest capacity."""
-    waiting: dict[int, list[int]] = defaultdict(list)
-    for i in range(len(sizes) - 1, -1, -1):
-        waiting[int(sizes[i])].append(i)
-    left = {size: len(members) for size, members in waiting.items()}
-    lengths: list[int] = []
-    for size in left:
-        insort(lengths, size)
+    left = Counter(sizes.tolist())
+    lengths = sorted(left)
     capacities = tuple(sorted(capacities))
-    bins = []
-    while lengths:
-        options = [(c, _fill(lengths, left, c)) for c in capacities if c >= lengths[-1]]
-        _, taken = min(options, key=lambda o: (bin_cost(o[0]) / max(1, sum(o[1])), o[0]))
-        for size in taken:
-            left[size] -= 1
-        lengths = [n for n in lengths if left[n]] if any(not left[n] for n in taken) else lengths
-        bins.append((next(c for c in capacities if c >= sum(taken)),
-                     [waiting[size].pop() for size in taken]))
-    return bins
+    bins: list[list[int]] = []
+    used: list[int] = []
+    rooms: list[tuple[int, int]] = []  # of the open bins, with their numbers
+    for i in np.argsort(-sizes, kind="stable").tolist():
+        size = lengths[-1]
+        at = bisect_left(rooms, (size, 0))
+        if at < len(rooms):
+            room, number = rooms.pop(at)
+        else:
+            room = min((c for c in capacities if c >= size),
+                       key=lambda c: (bin_cost(c) / _filled(lengths, left, c), c))
+            number = len(bins)
+            bins.append([])
+            used.append(0)
+        bins[number].append(i)
+        used[number] += size
+        if room > size:
+            insort(rooms, (room - size, number))
+        left[size] -= 1
+        if not left[size]:
+            lengths.pop()
+    return [(next(c for c in capacities if c >= n), members) for n, members in zip(used, bins)]
 
 
 def pack_documents(lengths: DataFrame, capacities: tuple[int, ...] = CAPACITIES,

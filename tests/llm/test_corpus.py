@@ -69,6 +69,10 @@ def test_bins_hold_all_pieces_and_shrink():
         assert used <= capacity and capacity == min(c for c in packing.CAPACITIES if c >= used)
 
 
+def test_a_piece_goes_where_least_room_is_left():
+    assert packing.pack(np.array([120, 110, 85, 4]), (200,)) == [(200, [0]), (200, [1, 2, 3])]
+
+
 def test_packing_places_every_token_once(spark):
     lengths = [(1, 20_000), (2, 5), (2, 5), (3, 0), (4, None), (None, 7), (2**60 + 1, 9000)]
     rows = packing.pack_documents(spark.createDataFrame(lengths, "doc_id bigint, n_tokens bigint"), block_pieces=3).collect()
