@@ -9,10 +9,11 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metaloom.llm import decontaminate, exact_dedup, extraction, line_dedup, near_dedup, packing, quality, records
+from metaloom.llm import (credentials, decontaminate, exact_dedup, extraction, line_dedup, near_dedup, packing, quality,
+                          records)
 from metaloom.llm.tables import keep, read
 from metaloom.session import run_folder
 
@@ -70,3 +71,18 @@ def extract_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def delete_repeated_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents without passages of 50 words or more that earlier ones have."""
     return line_dedup.delete_repeated_runs(read(spark, tables_dir, "documents"))
+
+
+def find_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in every document: how many of each look, and where all of them stand."""
+    def spans(secrets: Column) -> Column:
+        return F.concat_ws(",", F.transform(secrets, lambda s: F.concat_ws(
+            ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))))
+
+    secrets = F.col("secrets")
+    by_looks = F.filter(secrets, lambda s: s["kind"].isin(*credentials.LOOKS))
+    return credentials.find_secrets(read(spark, tables_dir, "documents")).select(
+        "doc_id",
+        *(F.size(F.filter(secrets, lambda s, kind=kind: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+          for kind in credentials.LOOKS),
+        F.sha2(spans(by_looks), 256).alias("base_sha256"), spans(secrets).alias("spans"), "secrets")
