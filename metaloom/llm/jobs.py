@@ -79,10 +79,11 @@ def find_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
         return F.concat_ws(",", F.transform(secrets, lambda s: F.concat_ws(
             ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))))
 
+    def count(kind: str) -> Column:
+        return F.size(F.filter(secrets, lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
     secrets = F.col("secrets")
     by_looks = F.filter(secrets, lambda s: s["kind"].isin(*credentials.LOOKS))
     return credentials.find_secrets(read(spark, tables_dir, "documents")).select(
-        "doc_id",
-        *(F.size(F.filter(secrets, lambda s, kind=kind: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
-          for kind in credentials.LOOKS),
-        F.sha2(spans(by_looks), 256).alias("base_sha256"), spans(secrets).alias("spans"), "secrets")
+        "doc_id", *map(count, credentials.LOOKS), F.sha2(spans(by_looks), 256).alias("base_sha256"),
+        spans(secrets).alias("spans"), "secrets")
