@@ -178,21 +178,18 @@ def run_description_audit(spark: SparkSession, tables_dir: str, root: str,
                           owner: str | None = None, limit: int | None = None) -> DescriptionAudit:
     """Find undocumented assets per owner, store them, and build the reminder outbox.
 
-    Findings are written as JSON partitioned by owner. Digests are counted
-    from the same findings plan (a pruned, filtered Parquet scan of the
-    assets), not read back from the store: reading back means listing and
-    opening one folder per owner, which costs more than the columnar scan and
-    grows with the number of owners. The findings are deterministic (the
-    per-owner limit orders by qualified name, then the unique guid), so the
-    counts equal what was stored. Digests are joined to users and routes;
-    owners without a usable recipient get a reject row. No message is sent:
-    the outbox table is the output.
+    The findings are stored once as a table, so the assets are scanned once. From it
+    come the digests and the findings by owner, written as JSON in one folder per owner;
+    reading those back would mean opening a folder per owner. Digests are joined to
+    users and routes; owners without a usable recipient get a reject row. No message is
+    sent: the outbox table is the output.
     """
     owned = owned_assets(spark, tables_dir, owner)
     if limit is not None:
         owned = gov.limit_per_owner(owned, limit)
-    findings = gov.missing_descriptions(owned).select(*FINDING.fieldNames())
-    path = f"{root}/findings"
+    stored, path = f"{root}/findings_table", f"{root}/findings"
+    gov.missing_descriptions(owned).select(*FINDING.fieldNames()).write.mode("overwrite").parquet(stored)
+    findings = spark.read.schema(FINDING).parquet(stored)
     stats = write_findings(findings, path, by_owner=True)
     digests = gov.owner_digest(findings, read_table(spark, tables_dir, "catalog_users"))
     outbox = gov.reminder_outbox(digests, read_table(spark, tables_dir, "recipient_routes"))

@@ -1,8 +1,8 @@
 """Raw, transformed and findings zones, with row and file counts of each write.
 
 Row counts come from an ``Observation`` attached to the write itself, so no
-second pass over the data is needed; file counts come from listing the written
-folder.
+second pass over the data is needed; file counts come from one summary of the
+written folder.
 """
 
 from __future__ import annotations
@@ -45,24 +45,44 @@ def make_dirs(spark: SparkSession, path: str) -> str:
     return path
 
 
-def data_files(spark: SparkSession, path: str) -> list[str]:
-    """Files under ``path`` that a reader would read, by one recursive listing.
+def count_files(spark: SparkSession, *paths: str) -> int:
+    """How many data files lie under written folders, from one summary call for each.
 
-    Names starting with ``_`` or ``.`` (commit markers, checksums, temporary
-    folders), and everything below such a folder, are skipped, as Spark's file
-    index does. No data is read and no job runs.
+    No file names come to the driver, and no job runs. Missing folders count as empty.
     """
-    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return []
-    top = len(fs.resolvePath(root).toString().rstrip("/")) + 1
-    found, files = [], fs.listFiles(root, True)
-    while files.hasNext():
-        name = files.next().getPath().toString()
-        if not any(part.startswith(("_", ".")) for part in name[top:].split("/")):
-            found.append(name)
-    return found
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    count = 0
+    for path in paths:
+        folder = jvm.org.apache.hadoop.fs.Path(path)
+        fs = folder.getFileSystem(conf)
+        if fs.exists(folder):
+            # Spark leaves one marker beside what it has written.
+            marker = fs.exists(jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS"))
+            count += fs.getContentSummary(folder).getFileCount() - int(marker)
+    return count
+
+
+def by_folder(df: DataFrame, *keys: str, rows_per_file: int = 1_000_000) -> DataFrame:
+    """Deal rows out for a write that makes a folder for each value of ``keys``.
+
+    Each folder is filled by one task, so it gets one file, and different folders are written at
+    the same time. Only folders with more than ``rows_per_file`` rows are split over several
+    tasks. ``df`` is read twice, so it should be a stored table or a cheap scan.
+    """
+    spark = df.sparkSession
+    sizes = df.groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(F.count(F.lit(1)).alias("_rows"))
+    total = sizes.agg(F.sum("_rows")).first()[0] or 0
+    tasks = max(2 * spark.sparkContext.defaultParallelism, total // rows_per_file)
+    if total <= rows_per_file:
+        return df.repartition(tasks, *keys)
+    # At most total / rows_per_file folders are that large.
+    large = F.broadcast(sizes.where(F.col("_rows") > rows_per_file))
+    same = F.lit(True)
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"_{k}"))
+    part = F.pmod(F.xxhash64(*df.columns), F.ceil(F.col("_rows") / rows_per_file))
+    return (df.join(large, same, "left").withColumn("_part", F.coalesce(part, F.lit(0)))
+            .repartition(tasks, *keys, "_part").select(df.columns))
 
 
 def _observed(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
@@ -86,7 +106,7 @@ def write_raw(df: DataFrame, root: str, typename: str) -> WriteStats:
     observed, obs = _observed(df, f"raw_{typename}")
     observed.write.mode("overwrite").parquet(path)
     rows = int(obs.get.get("rows", 0))
-    return WriteStats(typename, path, rows, len(data_files(spark, path)))
+    return WriteStats(typename, path, rows, count_files(spark, path))
 
 
 def write_entities(df: DataFrame, root: str, typename: str,
@@ -104,7 +124,7 @@ def write_entities(df: DataFrame, root: str, typename: str,
      .option("maxRecordsPerFile", max_records_per_file)
      .json(path))
     rows = int(obs.get.get("rows", 0))
-    return WriteStats(typename, path, rows, len(data_files(spark, path)))
+    return WriteStats(typename, path, rows, count_files(spark, path))
 
 
 def read_entities(spark: SparkSession, root: str, typename: str,
@@ -119,19 +139,18 @@ def write_findings(findings: DataFrame, root: str, by_owner: bool = False) -> Wr
     """Store findings as JSON chunks, on request in one folder per owner.
 
     Folders are named by a copy of the owner, and the owner itself stays in the
-    rows: a folder name cannot tell an empty owner from a missing one. Rows are
-    rebalanced by owner before such a write: adaptive execution splits an owner
-    holding many findings across tasks and merges small owners, so the folder of
-    a dominant owner gets several files instead of one huge one.
+    rows: a folder name cannot tell an empty owner from a missing one. Owners are
+    written in parallel, and one with very many findings by several tasks; for that,
+    ``findings`` is read twice.
     """
     spark = findings.sparkSession
     if by_owner:
-        findings = findings.withColumn("owner_folder", F.col("owner")).hint("rebalance", "owner_folder")
+        findings = by_folder(findings.withColumn("owner_folder", F.col("owner")), "owner_folder")
     observed, obs = _observed(findings, "findings")
     writer = observed.write.mode("overwrite")
     (writer.partitionBy("owner_folder") if by_owner else writer).json(root)
     rows = int(obs.get.get("rows", 0))
-    return WriteStats("findings", root, rows, len(data_files(spark, root)))
+    return WriteStats("findings", root, rows, count_files(spark, root))
 
 
 def merge_findings(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from metaloom.operators import entities as ent
 from metaloom.schemas import FINDING, SRC_TABLES
-from metaloom.sinks.zones import (data_files, merge_findings, read_entities, write_entities, write_findings,
-                                  write_raw)
+from metaloom.sinks.zones import (by_folder, count_files, merge_findings, read_entities, write_entities,
+                                  write_findings, write_raw)
 
 
 def test_write_raw_needs_root_and_replaces(spark, scratch):
@@ -47,14 +47,21 @@ def test_findings_round_trip_ignores_other_files(spark, scratch):
     assert sorted(tuple(r) for r in back.select(*FINDING.fieldNames()).collect()) == sorted(rows)
 
 
-def test_listing_skips_markers_and_finds_escaped_folders(spark, scratch):
+def test_files_are_counted_without_markers(spark, scratch):
     path = f"{scratch}/parts"
     # Partition values with characters that folder names escape, made up for the test.
-    (spark.range(200).withColumn("k", F.concat(F.lit("a:b %/"), (F.col("id") % 20).cast("string")))
-     .repartition(4).write.partitionBy("k").json(path))
-    files = data_files(spark, path)
-    assert len(files) >= 20 and not any("/_" in f or "/." in f for f in files)
-    assert data_files(spark, f"{scratch}/missing") == []
+    rows = spark.range(200).withColumn("k", F.concat(F.lit("a:b %/"), (F.col("id") % 20).cast("string")))
+    by_folder(rows, "k").write.partitionBy("k").json(path)
+    assert count_files(spark, path) == 20
+    assert count_files(spark, path, f"{scratch}/missing", path) == 40
+
+
+def test_only_large_folders_are_split(spark, scratch):
+    rows = spark.range(1000).select("id", F.when(F.col("id") % 2 == 0, F.col("id") % 10).alias("k"))
+    by_folder(rows, "k", rows_per_file=150).write.partitionBy("k").parquet(scratch + "/t")
+    files = {k: count_files(spark, f"{scratch}/t/k={k}") for k in (0, 2, 4, 6, 8, "__HIVE_DEFAULT_PARTITION__")}
+    assert 1 < files.pop("__HIVE_DEFAULT_PARTITION__") <= 4 and set(files.values()) == {1}
+    assert spark.read.parquet(scratch + "/t").select("id", "k").exceptAll(rows).count() == 0
 
 
 @pytest.mark.parametrize("by_owner", [False, True])
