@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from metaloom.functions.times import iso_literal_millis
 from metaloom.operators import runs as rn
+from metaloom.schemas import TABLE_UPDATES
 from metaloom.sinks.archive import read_archive
 from metaloom.sources.tables import read_table
 from metaloom.streaming.run_archive import read_run_stream, stream_run_archive
@@ -89,3 +90,18 @@ def test_stale_watch_in_one_batch_equals_batch_form(spark, scratch):
     batch = rn.stale_from_updates(rn.latest_table_updates(updates), as_of_ms, 30)
     assert got == sorted(tuple(r) for r in batch.select("qualified_name", "last_update_time").collect())
     assert got
+
+
+def test_stale_watch_emits_each_table_in_its_turn_across_restarts(spark, scratch):
+    start = dt.datetime(2024, 1, 1)
+    # Days of updates in each batch; "busy" moves the watermark on.
+    batches = [[("a", 0), ("b", 0), (None, 1), ("busy", 20)], [("b", 35), ("busy", 45)], [("busy", 80)]]
+    emitted = []
+    for batch in batches:
+        rows = [(name, start + dt.timedelta(days), start + dt.timedelta(days), "dml") for name, days in batch]
+        spark.createDataFrame(rows, TABLE_UPDATES).coalesce(1).write.mode("append").parquet(f"{scratch}/landing")
+        start_stale_watch(read_update_stream(spark, f"{scratch}/landing"), f"{scratch}/stale",
+                          f"{scratch}/ckpt").awaitTermination()
+        emitted.append(sorted(((r["last_update_time"] - start).days, r["qualified_name"])
+                              for r in spark.read.parquet(f"{scratch}/stale").collect()))
+    assert emitted == [[], [(0, "a"), (1, None)], [(0, "a"), (1, None), (35, "b")]]
