@@ -116,6 +116,61 @@ def validate_contract(df: DataFrame, contract: Contract) -> DataFrame:
     return static.unionByName(measured)
 
 
+def _matches(rule: ColumnRule, found: T.DataType) -> bool:
+    return isinstance(found, T.NullType) or found.simpleString() == T._parse_datatype_string(rule.dtype).simpleString()
+
+
+def validate_stored(lines: DataFrame, contract: Contract) -> DataFrame:
+    """Check JSON documents as stored, one per row in column ``value``, against a contract.
+
+    The report is that of ``validate_contract``, but no schema is declared or inferred
+    first: one aggregate both merges the types that the documents really have and counts
+    the rows that break a rule. A field with values of different types has type
+    ``variant``, so it fails its type rule; one without any value agrees with every type. Rows that are no JSON
+    objects break the rule ``json``.
+    """
+    document = F.try_parse_json("value")
+    aggs = {"rows": F.count(F.lit(1)), "schema": F.schema_of_variant_agg(document),
+            "json": F.count_if(F.coalesce(~F.schema_of_variant(document).startswith("OBJECT<"), F.lit(True)))}
+    for i, rule in enumerate(contract.columns):
+        text = F.try_variant_get(document, f"$.{rule.path}", "string")
+        if rule.coerce:
+            aggs[f"dtype{i}"] = F.count_if(text.isNotNull() & F.try_variant_get(
+                document, f"$.{rule.path}", rule.dtype).isNull())
+        if not rule.nullable:
+            aggs[f"not_null{i}"] = F.count_if(text.isNull())
+        if rule.str_matches is not None:
+            aggs[f"str_matches{i}"] = F.count_if(~text.rlike(rule.str_matches))
+        if rule.isin is not None:
+            aggs[f"isin{i}"] = F.count_if(~text.isin(*map(str, rule.isin)))
+    found = lines.agg(*[column.alias(name) for name, column in aggs.items()]).first()
+    documents = found["schema"].startswith("OBJECT<")
+    schema = T._parse_datatype_string(found["schema"].replace("OBJECT<", "STRUCT<")) if documents else T.StructType()
+
+    report = [("min_rows", None, found["rows"] >= contract.min_rows, int(found["rows"] < contract.min_rows),
+               f"at least {contract.min_rows} rows, found {found['rows']}"),
+              ("json", None, found["json"] == 0, found["json"], "each row is a JSON object")]
+    for i, rule in enumerate(contract.columns):
+        stored = _field_type(schema, rule.path)
+        if stored is None:
+            report.append(("exists", rule.path, not rule.required, None, "column is missing"))
+            continue
+        report.append(("exists", rule.path, True, 0, "column is present"))
+        if rule.dtype is not None and (_matches(rule, stored) or not rule.coerce):
+            same = _matches(rule, stored)
+            report.append(("dtype", rule.path, same, 0 if same else None,
+                           f"type {rule.dtype}" if same else f"type {stored.simpleString()}, expected {rule.dtype}"))
+        elif rule.coerce:
+            broken = found[f"dtype{i}"]
+            report.append(("dtype", rule.path, broken == 0, broken,
+                           f"coercible from {stored.simpleString()} to {rule.dtype}"))
+        for name, detail in (("not_null", "no null values"), ("str_matches", rule.str_matches),
+                             ("isin", ",".join(map(str, rule.isin or ())))):
+            if f"{name}{i}" in aggs:
+                report.append((name, rule.path, found[f"{name}{i}"] == 0, found[f"{name}{i}"], detail))
+    return lines.sparkSession.createDataFrame(report, REPORT_SCHEMA)
+
+
 def column_entity_contract() -> Contract:
     """What a stored COLUMN entity of the relational crawl must look like."""
     text = "string"

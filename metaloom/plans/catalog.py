@@ -20,7 +20,7 @@ from metaloom.functions.selection import scope_match
 from metaloom.operators import entities as ent
 from metaloom.operators import relational as rel
 from metaloom.operators.changes import COLUMN_KEYS, compare_crawls
-from metaloom.operators.contracts import column_entity_contract, validate_contract
+from metaloom.operators.contracts import column_entity_contract, validate_stored
 from metaloom.operators.preflight import preflight_sql_catalog as _preflight
 from metaloom.session import run_folder
 from metaloom.sinks.zones import WriteStats, make_dirs, read_entities, write_entities, write_raw
@@ -208,12 +208,11 @@ def write_column_entities(spark: SparkSession, tables_dir: str, root: str | None
 
 def validate_entity_contract(spark: SparkSession, tables_dir: str, root: str | None = None,
                              conn: str = DEFAULT_CONN) -> DataFrame:
-    """Write column entities, read them back as stored, and check their contract."""
+    """Write column entities and check their contract on the JSON as stored."""
     root = _root(spark, "validate_entity_contract", root)
     cols = _extracted_columns(spark, tables_dir, None, None, None)
-    write_entities(ent.column_entities(cols, _ctx(conn, "default", "mysql")), root, "COLUMN")
-    written = read_entities(spark, root, "COLUMN")
-    return validate_contract(written, column_entity_contract())
+    stats = write_entities(ent.column_entities(cols, _ctx(conn, "default", "mysql")), root, "COLUMN")
+    return validate_stored(spark.read.text(stats.path), column_entity_contract())
 
 
 def preflight_sql_catalog(spark: SparkSession, tables_dir: str, include=None, exclude=None,
