@@ -190,6 +190,22 @@ def missing_descriptions(owned: DataFrame) -> DataFrame:
             .select("owner", "guid", "qualified_name", "name", "type_name"))
 
 
+def follow_up_reminders(reminded: DataFrame, still_open: DataFrame) -> DataFrame:
+    """Per owner, what became of the assets they were reminded of.
+
+    Both inputs have (owner, guid) pairs: those of the last reminders, and those that
+    lack a description now. Returns owner, reminded, described, still_open and new_open.
+    Repeated pairs count once.
+    """
+    pairs = (reminded.select("owner", "guid", F.lit(True).alias("before"), F.lit(False).alias("now"))
+             .union(still_open.select("owner", "guid", F.lit(False), F.lit(True)))
+             .groupBy("owner", "guid").agg(F.max("before").alias("before"), F.max("now").alias("now")))
+    before, now = F.col("before"), F.col("now")
+    return pairs.groupBy("owner").agg(
+        F.count_if(before).alias("reminded"), F.count_if(before & ~now).alias("described"),
+        F.count_if(before & now).alias("still_open"), F.count_if(~before & now).alias("new_open"))
+
+
 def limit_per_owner(owned: DataFrame, n: int, salt_buckets: int = 64) -> DataFrame:
     """At most ``n`` assets per owner, first by qualified name, then guid.
 

@@ -203,6 +203,16 @@ def audit_descriptions(spark: SparkSession, tables_dir: str, owner: str | None =
     return run_description_audit(spark, tables_dir, root, owner).outbox
 
 
+def follow_up_reminders(spark: SparkSession, tables_dir: str, reminded: DataFrame, root: str) -> DataFrame:
+    """Compare the ``reminded`` findings of the last audit with what is undocumented now.
+
+    The current findings are stored under ``root``; ``read_findings`` returns them as the
+    ``reminded`` of the next follow-up.
+    """
+    write_findings(missing_descriptions(spark, tables_dir).select(*FINDING.fieldNames()), root)
+    return gov.follow_up_reminders(reminded, read_findings(spark, root))
+
+
 def read_findings(spark: SparkSession, root: str) -> DataFrame:
     """Stored findings under ``root``, every JSON chunk, other files ignored."""
     return merge_findings(spark, root, FINDING).select(

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from metaloom.functions.times import date_literal_millis, iso_literal_millis
+from metaloom.operators import incidents
 from metaloom.operators import runs as rn
 from metaloom.session import run_folder
 from metaloom.sinks.archive import ArchiveStats, archive_runs as _archive, read_archive
@@ -134,3 +135,20 @@ def stale_periods(spark: SparkSession, tables_dir: str, threshold_days: int = 30
 def workflow_health_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily health per workflow type: runs by latest status, retries and durations."""
     return rn.workflow_health_daily(rn.latest_run_status(_runs(spark, tables_dir), payload=True))
+
+
+def workflow_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each workflow kept failing, from its first failed run to the next success."""
+    return incidents.workflow_incidents(_runs(spark, tables_dir))
+
+
+def workflow_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many runs each task queue handled at once, hour by hour."""
+    return incidents.workflow_load(_runs(spark, tables_dir))
+
+
+def overdue_tables(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF, factor: float = 3,
+                   min_updates: int = 5) -> DataFrame:
+    """Tables silent for unusually long by their own update rhythm."""
+    return incidents.overdue_tables(read_table(spark, tables_dir, "table_updates"), iso_literal_millis(as_of),
+                                    factor, min_updates)
