@@ -11,12 +11,15 @@ import re
 import string
 from array import array
 from functools import lru_cache
+from operator import attrgetter
 
 import numpy as np
 from tokenizers import Tokenizer
 
 # At most some 100 MB a worker, which outlives the task.
-CACHED_WORDS = 250_000
+CACHED_WORDS = 400_000
+
+TOKEN_ID = attrgetter("id")
 
 # Signs that may follow a word without changing how its letters are split.
 ENDINGS = re.escape(string.punctuation.replace("'", ""))
@@ -25,41 +28,34 @@ ENDINGS = re.escape(string.punctuation.replace("'", ""))
 LATIN = "".join(c for c in map(chr, range(0x180)) if c.isalpha() and c != "\u0130")
 
 
-class WordEncoder:
-    """Encodes UTF-8 texts to little-endian ids of ``dtype``.
+class WordEncoder(dict):
+    """Encodes UTF-8 texts to little-endian ids of ``dtype``; holds the ids of words it has met.
 
     ``definition`` is the tokenizer's JSON text. Special strings inside a text
     become their special ids, as the library's own ``encode`` does by default.
     """
 
     def __init__(self, definition: str):
+        super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenize = self.tokenizer.model.tokenize
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.words: dict[bytes, bytes] = {}
-        self.pieces: dict[str, bytes] = {}
         self.endings: dict[str, bytes | None] = {"": b""}
         # What becomes of each Latin letter, if words of them stay whole.
         self.latin = {ord(c): "".join(self._split(c)) for c in LATIN}
         if self._split(LATIN) != [LATIN.translate(self.latin)]:
             self.latin = {}
         self.whole = re.compile(f"([{LATIN}]+)([{ENDINGS}]*)" if self.latin else "(?!)").fullmatch
+        # Words of A to Z only are the most common ones, and need the least work.
+        self.lowered = all(self.latin.get(ord(c)) == c.lower() for c in string.ascii_letters)
 
     def _split(self, text: str) -> list[str]:
         normal = self.tokenizer.normalizer.normalize_str(text)
         return [piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
 
-    def _bytes(self, ids: list[int]) -> bytes:
-        return array(self.dtype.char, ids).tobytes()
-
     def _piece(self, piece: str) -> bytes:
-        ids = self.pieces.get(piece)
-        if ids is None:
-            ids = self._bytes([t.id for t in self.tokenizer.model.tokenize(piece)])
-            if len(self.pieces) >= CACHED_WORDS:
-                self.pieces.clear()
-            self.pieces[piece] = ids
-        return ids
+        return array(self.dtype.char, list(map(TOKEN_ID, self.tokenize(piece)))).tobytes()
 
     def _ending(self, signs: str) -> bytes | None:
         """The ids of signs after a letter, or None if they are not split from it."""
@@ -69,26 +65,25 @@ class WordEncoder:
         return self.endings[signs]
 
     def _word(self, word: bytes) -> bytes:
+        if self.lowered and word.isalpha():  # bytes are letters only from A to Z
+            return self._piece(word.lower().decode())
         text = word.decode()
         if found := self.whole(text):
             ending = self._ending(found[2])
             if ending is not None:
                 return self._piece(found[1].translate(self.latin)) + ending
         if any(a in text for a in self.added):
-            return self._bytes(self.tokenizer.encode(text, add_special_tokens=False).ids)
+            return array(self.dtype.char, self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
         return b"".join(map(self._piece, self._split(text)))
 
+    def __missing__(self, word: bytes) -> bytes:
+        if len(self) >= CACHED_WORDS:
+            self.clear()
+        ids = self[word] = self._word(word)
+        return ids
+
     def encode(self, text: bytes | None) -> bytes:
-        found = (text or b"").split()
-        try:
-            return b"".join(map(self.words.__getitem__, found))
-        except KeyError:
-            if len(self.words) >= CACHED_WORDS:
-                self.words.clear()
-            for word in found:
-                if word not in self.words:
-                    self.words[word] = self._word(word)
-            return b"".join(map(self.words.__getitem__, found))
+        return b"".join(map(self.__getitem__, (text or b"").split()))
 
 
 @lru_cache(maxsize=2)
