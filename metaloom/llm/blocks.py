@@ -6,18 +6,23 @@ import html
 import re
 from dataclasses import dataclass
 
-# Elements whose content is never text of the page.
-UNSEEN = "title|script|style|noscript|template|svg|iframe|object|canvas|select|textarea"
+# Elements whose content is never text of the page: to the end of the page if never closed, ...
+RAW = "title|script|style|iframe|textarea"
+# ... or only if they are closed.
+UNSEEN = "noscript|template|svg|object|canvas|select"
 # Elements that can stand in a head.
 IN_HEAD = "base|basefont|bgsound|link|meta|noframes|noscript|script|style|template|title"
+# What a tag holds after its name. A quoted value may contain the sign that ends a tag.
+REST = r"""(?:=\s*(?:"[^"]*"|'[^']*')|[^>=]+|=)*+"""
 PARTS = re.compile(
     r"<!--.*?(?:-->|$)"
     # A head goes to its end tag. That is optional: if anything else starts first,
     # only the start tag is skipped, and what the head holds is unseen by itself.
-    rf"|<head(?=[\s/>])[^>]*>(?:(?:[^<]|<(?!/head\b|(?!(?:{IN_HEAD})\b)[a-z]))*+</head\s*>)?"
+    rf"|<head(?=[\s/>]){REST}>(?:(?:[^<]|<(?!/head\b|(?!(?:{IN_HEAD})\b)[a-z]))*+</head\s*>)?"
     # One that closes itself is empty.
-    rf"|<({UNSEEN})\b[^>]*(?:(?<=/)>|>.*?(?:</\1\s*>|$))"
-    r"|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>|<[!?][^>]*>",
+    rf"|<(?P<raw>{RAW})\b{REST}(?:(?<=/)>|>.*?(?:</(?P=raw)\s*>|$))"
+    rf"|<(?P<unseen>{UNSEEN})\b{REST}(?:(?<=/)>|>.*?</(?P=unseen)\s*>)"
+    rf"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<rest>{REST})>|<[!?][^>]*>",
     re.DOTALL | re.IGNORECASE)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 
@@ -59,24 +64,24 @@ def page_blocks(page: str | None) -> list[Block]:
         parts.append(said)
         if any(tag == "a" for tag, _ in path):
             linked += len(said)
-        tag = (part[3] or "").lower()
+        tag = (part["tag"] or "").lower()
         if not tag:
             continue
         if tag == "br":
             parts.append(" ")
         elif tag in INLINE:
-            if not part[2]:
+            if not part["end"]:
                 path.append((tag, tag))
             elif (tag, tag) in path:
                 del path[len(path) - 1 - path[::-1].index((tag, tag))]
         else:
             flush()
             open_tags = [t for t, _ in path]
-            if part[2] or tag in SELF_CLOSING and tag in open_tags[-3:]:
+            if part["end"] or tag in SELF_CLOSING and tag in open_tags[-3:]:
                 if tag in open_tags:
                     del path[len(path) - 1 - open_tags[::-1].index(tag):]
-            if not part[2] and tag not in VOID and not part[4].endswith("/"):
-                names = " ".join("".join(n) for n in NAMES.findall(part[4]))
+            if not part["end"] and tag not in VOID and not part["rest"].endswith("/"):
+                names = " ".join("".join(n) for n in NAMES.findall(part["rest"]))
                 path.append((tag, f"{tag} " + " ".join(f".{w}" for w in re.findall(r"[a-z]+", names.lower()))))
     parts.append(page[at:])
     flush()

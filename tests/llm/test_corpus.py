@@ -195,3 +195,13 @@ def test_revisits_take_the_latest_earlier_response(spark):
     assert {i: r.outcome for i, r in found.items()} == {
         1: "full", 2: "resolved", 3: "full", 4: "changed", 5: "unvalidated", 6: "missing", 7: "missing"}
     assert found[2].payload == "one" and [tuple(h) for h in found[2].headers] == [("Content-Type", "html"), ("etag", 'W/"1"')]
+
+
+@pytest.mark.parametrize("page, said", [
+    ('<img alt="a > b" src=x>Text one', ["Text one"]),
+    ("""<p title='x > y'>Two <a href="q?a>b">three</a> <b data-x = "<p>">four</b></p>""", ["Two three four"]),
+    ('<script data-x="</b>">no</script>yes', ["yes"]), ("<p title=it's>don't</p>", ["don't"]),
+    ('<object data="a>b">gone</object>left', ["left"]), ("<object data=x>still <p>here</p>", ["still", "here"]),
+    ("a < b and c > d", ["a < b and c > d"])])
+def test_tags_end_outside_of_quoted_values(page, said):
+    assert [b.text for b in page_blocks(page)] == said
