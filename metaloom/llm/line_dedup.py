@@ -106,9 +106,12 @@ def repeated_runs(documents: DataFrame, min_words: int = 50) -> DataFrame:
         ends = ranks.select((F.col("pos") + length).alias("end"), F.col("rank").alias("rest"))
         prefixes = (starts.where((F.col("need") >= length) & (F.col("need") < 2 * length))
                     .join(ranks, "pos").withColumn("end", F.col("pos") + F.col("need")).join(ends, "end"))
-        firsts = prefixes.groupBy("need", "rank", "rest").agg(F.min("pos").alias("first"))
-        copies = (prefixes.join(firsts, ["need", "rank", "rest"]).where("pos > first")
-                  .select("pos", "need"))
+        # Both sides of the next join are read from tables, so that Spark can split a passage with many copies.
+        prefixes = keep(prefixes.select("pos", "need", "rank", "rest"), "prefixes")
+        firsts = keep(prefixes.groupBy("need", "rank", "rest").agg(F.min("pos").alias("first")), "firsts")
+        # Written each time, or the plan of all passes together would fill the driver.
+        copies = keep(prefixes.join(firsts, ["need", "rank", "rest"]).where("pos > first")
+                      .select("pos", "need"), "copies")
         found = copies if found is None else found.union(copies)
         if 2 * length <= longest:
             # Both halves must lie in one document.
