@@ -2,8 +2,10 @@
 
 One classifier reads the text (its three-byte sequences), the other only what is
 around it: source, language, size and layout. Both start from the same labelled
-documents. In each round either marks the unlabelled documents it is surest of,
-and these join the other's training set. At the end each view's score is
+documents. In each round, a pass over the whole corpus lets either view mark the documents
+that it is as sure of as of the surest tenth of the labelled ones. What these look like to the other view
+joins that view's training set, as one mean per mark and group of sources, so the exchange covers
+every document but stays small. At the end each view's score is
 calibrated on labelled documents that neither was trained on, and the calibrated
 log-odds are added, the prior counted once.
 """
@@ -16,6 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,13 +58,16 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, start: np.ndarray | None = None,
+def fit_logistic(x: np.ndarray, y: np.ndarray, share: np.ndarray, start: np.ndarray | None = None,
                  penalty: float = 1e-4, steps: int = 100) -> np.ndarray:
-    """Weights and a last intercept, with both classes weighted alike."""
-    x = np.hstack([x, np.ones((len(x), 1), x.dtype)])
-    y = y.astype(np.float32)
-    share = np.where(y == 1, 0.5 / max(1, (y == 1).sum()), 0.5 / max(1, (y == 0).sum())).astype(np.float32)
-    rate = 4 / np.square(x).sum(axis=1).max()
+    """Weights, of which the last is the intercept: the last column of ``x`` is 1.
+
+    ``share`` is how much each row counts; both classes together count alike.
+    """
+    y, share = y.astype(np.float32), share.astype(np.float32)
+    for label in (0, 1):
+        share[y == label] *= 0.5 / max(1e-9, share[y == label].sum())
+    rate = 4 / np.einsum("ij,ij->i", x, x).max()
     weights = ahead = np.zeros(x.shape[1], np.float32) if start is None else start
     for step in range(steps if start is None else steps // 4):
         slope = x.T @ (share * (_sigmoid(x @ ahead) - y)) + penalty * ahead
@@ -70,10 +76,6 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, start: np.ndarray | None = None,
     return weights
 
 
-def _log_odds(weights: np.ndarray, x: np.ndarray) -> np.ndarray:
-    return x @ weights[:-1] + weights[-1]
-
-
 def _calibrate(scores: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     """Slope and intercept that turn scores into log-odds (Newton's method).
 
@@ -101,88 +103,131 @@ class QualityModel:
     prior: float
 
     def log_odds(self, views: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        return tuple(a * _log_odds(w, x) + b for w, x, (a, b) in zip(self.weights, views, self.scales))
+        return tuple(a * (x @ w) + b for w, x, (a, b) in zip(self.weights, views, self.scales))
 
-
-def co_train(labelled: tuple[np.ndarray, np.ndarray], y: np.ndarray,
-             pool: tuple[np.ndarray, np.ndarray], rounds: int = 4, share: float = 0.05) -> QualityModel:
-    """Fit both views; each round exchanges ``share`` of the pool, by the classes' frequencies."""
-    held = np.arange(len(y)) % 4 == 3
-    train = [[x[~held]] for x in labelled]
-    marks = [[y[~held]], [y[~held]]]
-    free = np.ones(len(pool[0]), bool)
-    weights = [fit_logistic(train[v][0], marks[v][0]) for v in (0, 1)]
-    bad_share = float((y == 0).mean())
-    for _ in range(rounds):
-        chosen = []
-        for view in (0, 1):
-            scores = np.where(free, _log_odds(weights[view], pool[view]), np.nan)
-            order = np.argsort(scores)[:free.sum()]
-            n = int(share * len(free))
-            low, high = order[:int(n * bad_share)], order[len(order) - int(n * (1 - bad_share)):]
-            low, high = low[scores[low] < 0], high[scores[high] > 0]
-            chosen.append((np.concatenate([low, high]), np.repeat([0, 1], [len(low), len(high)])))
-        for view, (rows, said) in enumerate(chosen):
-            train[1 - view].append(pool[1 - view][rows])
-            marks[1 - view].append(said)
-            free[rows] = False
-        weights = [fit_logistic(np.concatenate(train[v]), np.concatenate(marks[v]), weights[v])
-                   for v in (0, 1)]
-    scales = tuple(_calibrate(_log_odds(w, x[held]), y[held]) for w, x in zip(weights, labelled))
-    return QualityModel(tuple(weights), scales, float(np.log((y == 1).sum() / (y == 0).sum())))
+    def scores(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Probabilities of good quality, by either view and by both."""
+        text, page = self.log_odds(_views(batch))
+        return _sigmoid(text), _sigmoid(page), _sigmoid(text + page - self.prior)
 
 
-def _views(text: bytes | None, source: str | None, lang: str | None) -> tuple[np.ndarray, np.ndarray]:
-    return text_view(text or b""), page_view(text or b"", source, lang)
+def _views(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Both views of documents with columns text, source and lang."""
+    texts = [text.as_py() or b"" for text in batch["text"]]
+    about = zip(texts, batch["source"].to_pylist(), batch["lang"].to_pylist())
+    return (np.stack([np.append(text_view(t), np.float32(1)) for t in texts]), np.stack([page_view(*a) for a in about]))
 
 
-def _columns(documents: DataFrame) -> DataFrame:
-    return documents.select("doc_id", F.col("text").cast("binary"), F.col("source").cast("string"),
+def _columns(documents: DataFrame, *more: str) -> DataFrame:
+    return documents.select(*more, F.col("text").cast("binary"), F.col("source").cast("string"),
                             F.col("lang").cast("string"))
 
 
-def fit_quality(documents: DataFrame, labels: DataFrame, label_rows: int = 4000,
-                pool_rows: int = 4000) -> QualityModel | None:
-    """Fit on at most ``label_rows`` labelled and ``pool_rows`` unlabelled documents.
+def _marked(documents: DataFrame, weights: list[np.ndarray], sure: list[tuple[float, float]]) -> pa.Table:
+    """What documents look like to one view that the other is sure of, over the whole corpus.
 
-    Both are random by hash of the id. None if a class has fewer than eight rows.
+    One row per learning view, mark and group of sources: view, mark, n and the sum of
+    the features. ``sure`` has each view's scores below and above which it marks.
     """
-    def sample(rows: DataFrame, n: int) -> DataFrame:
-        return rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(n)
+    shared = documents.sparkSession.sparkContext.broadcast((weights, sure))
+    kind = "view int, mark int, origin int, n bigint, features binary"
+    schema = pa.schema([("view", pa.int32()), ("mark", pa.int32()), ("origin", pa.int32()), ("n", pa.int64()),
+                        ("features", pa.binary())])
+
+    def rows(sums: dict[tuple[int, int, int], list]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pylist([dict(zip(schema.names, (*key, n, total.tobytes())))
+                                           for key, (n, total) in sums.items()], schema)
 
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (weights, sure), sums = shared.value, {}
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            views = _views(batch)
+            origin = np.array([zlib.crc32(f"source {s}".encode()) % SOURCE_BUCKETS for s in batch["source"].to_pylist()])
+            for view in (0, 1):
+                scores = views[view] @ weights[view]
+                for said, chosen in enumerate((scores < sure[view][0], scores > sure[view][1])):
+                    for group in np.unique(origin[chosen]):
+                        found = views[1 - view][chosen & (origin == group)]
+                        held = sums.setdefault((1 - view, said, int(group)), [0, 0])
+                        held[0] += len(found)
+                        held[1] = held[1] + found.sum(axis=0, dtype=np.float64)
+        yield rows(sums)
+
+    def add(key: tuple, parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n = total = 0
+        for part in parts:
+            n += sum(part["n"].to_pylist())
+            total = total + sum(np.frombuffer(f.as_py()) for f in part["features"])
+        yield rows({tuple(k.as_py() for k in key[:3]): [n, total]})
+
+    sums, groups = _columns(documents).mapInArrow(mark, kind), ["view", "mark", "origin"]
+    # In two steps, as every task has a sum for each group.
+    return (sums.groupBy(*groups, F.spark_partition_id() % 64).applyInArrow(add, kind)
+            .groupBy(*groups).applyInArrow(add, kind).toArrow())
+
+
+def fit_quality(documents: DataFrame, labels: DataFrame, label_rows: int = 4000, rounds: int = 2,
+                trust: float = 0.5) -> QualityModel | None:
+    """Fit both views on ``label_rows`` labelled documents, chosen by hash of the id, and on the rest of the corpus.
+
+    Marks count ``trust`` as much as labels. Of documents that share a labelled id, one counts. None if a class has
+    fewer than eight labelled documents.
+    """
     known = (labels.where("quality IN (0, 1) AND doc_id IS NOT NULL")
-             .groupBy("doc_id").agg(F.max("quality").cast("int").alias("quality")))
-    ids = sample(known, label_rows).union(
-        sample(documents.select("doc_id").join(known, "doc_id", "left_anti"), pool_rows)
-        .select("doc_id", F.lit(None).cast("int")))
+             .groupBy("doc_id").agg(F.max("quality").cast("int").alias("quality"))
+             .join(documents.select("doc_id").distinct(), "doc_id", "left_semi")
+             .orderBy(F.xxhash64("doc_id"), "doc_id").limit(label_rows))
+    # The ids are few by construction, so they go to the documents.
+    found = (_columns(documents, "doc_id").join(F.broadcast(known), "doc_id").groupBy("doc_id", "quality")
+             .agg(F.min(F.struct("text", "source", "lang")).alias("said")).select("quality", "said.*", "doc_id"))
+    kind = "doc_id bigint, quality int, text_view binary, page_view binary"
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            views = [_views(*(batch.column(c)[i].as_py() for c in (1, 2, 3))) for i in range(batch.num_rows)]
+            views = _views(batch) if batch.num_rows else ((), ())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(4), *(pa.array([v[k].astype(np.float16).tobytes() for v in views],
-                                                              pa.binary()) for k in (0, 1))],
+                [batch["doc_id"].cast(pa.int64()), batch["quality"],
+                 *(pa.array([row.astype(np.float32).tobytes() for row in v], pa.binary()) for v in views)],
                 names=["doc_id", "quality", "text_view", "page_view"])
 
-    # The ids are few by construction, so they go to the documents.
-    rows = (_columns(documents).join(F.broadcast(ids), "doc_id")
-            .mapInArrow(features, "doc_id bigint, quality int, text_view binary, page_view binary")
-            .toArrow().sort_by("doc_id"))
+    rows = found.mapInArrow(features, kind).toArrow().sort_by("doc_id")
     y = rows["quality"].to_numpy()
-    views = tuple(np.frombuffer(b"".join(rows[c].to_pylist()), np.float16).reshape(len(y), -1).astype(np.float32)
-                  if len(y) else np.zeros((0, 1)) for c in ("text_view", "page_view"))
-    marked = np.isin(y, (0, 1))
     if min((y == 0).sum(), (y == 1).sum()) < 8:
         return None
-    return co_train(tuple(v[marked] for v in views), y[marked].astype(int), tuple(v[~marked] for v in views))
+    views = [np.frombuffer(b"".join(rows[c].to_pylist()), np.float32).reshape(len(y), -1) for c in ("text_view", "page_view")]
+    held = np.arange(len(y)) % 4 == 3
+    train, marks = [x[~held] for x in views], y[~held]
+    count = np.ones(len(marks))
+    weights = [fit_logistic(x, marks, count) for x in train]
+    for _ in range(rounds):
+        scores = [x[held] @ w for x, w in zip(views, weights)]
+        sure = [(min(0, np.quantile(s[y[held] == 0], 0.1)), max(0, np.quantile(s[y[held] == 1], 0.9))) for s in scores]
+        exchanged = _marked(documents, weights, sure)
+        for view in (0, 1):
+            learned = exchanged.filter(pa.compute.equal(exchanged["view"], view))
+            if not len(learned):
+                continue
+            n = learned["n"].to_numpy().astype(float)
+            means = np.stack([np.frombuffer(f.as_py()) for f in learned["features"]]) / n[:, None]
+            said, share = learned["mark"].to_numpy(), np.concatenate([count, n])
+            for label in (0, 1):
+                of = np.flatnonzero(said == label)
+                share[len(count) + of] *= trust * (marks == label).sum() / max(1, n[of].sum())
+            weights[view] = fit_logistic(np.concatenate([train[view], means.astype(np.float32)]),
+                                         np.concatenate([marks, said]), share, weights[view])
+    scales = tuple(_calibrate(x[held] @ w, y[held]) for w, x in zip(weights, views))
+    return QualityModel(tuple(weights), scales, float(np.log((y == 1).sum() / (y == 0).sum())))
 
 
 def score_quality(documents: DataFrame, labels: DataFrame, least: float = 0.1, **sample: int) -> DataFrame:
     """Score every document: doc_id, text_score, page_score, quality_score, kept.
 
     Scores are probabilities of good quality, by either view and by both. kept is
-    false below ``least``, which is low so that good documents stay. Null texts are read as empty. Without enough labels of
-    both classes nothing is judged: scores are null and all documents are kept.
+    false below ``least``, which is low so that good documents stay. Null texts are read
+    as empty. Without enough labels of both classes nothing is judged: scores are null and
+    all documents are kept.
     Repeated rows each give a row; of contradicting labels the better counts.
     """
     model = fit_quality(documents, labels, **sample)
@@ -194,21 +239,32 @@ def score_quality(documents: DataFrame, labels: DataFrame, least: float = 0.1, *
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            views = [_views(*(batch.column(c)[i].as_py() for c in (1, 2, 3))) for i in range(batch.num_rows)]
-            text, page = shared.value.log_odds(tuple(np.stack([v[k] for v in views]) for k in (0, 1)))
-            both = text + page - shared.value.prior
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *(pa.array(_sigmoid(s), pa.float64()) for s in (text, page, both))],
-                names=["doc_id", "text_score", "page_score", "quality_score"])
+            if batch.num_rows:
+                yield pa.RecordBatch.from_arrays(
+                    [batch["doc_id"], *(pa.array(s, pa.float64()) for s in shared.value.scores(batch))],
+                    names=["doc_id", "text_score", "page_score", "quality_score"])
 
-    return (_columns(documents).mapInArrow(
+    return (_columns(documents, "doc_id").mapInArrow(
         score, "doc_id bigint, text_score double, page_score double, quality_score double")
         .withColumn("kept", F.col("quality_score") >= least))
 
 
-def drop_poor(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that are kept, with all their columns."""
-    poor = score_quality(documents, labels).where("NOT kept").select("doc_id")
-    return documents.join(poor, "doc_id", "left_anti").select(documents.columns)
+def drop_poor(documents: DataFrame, labels: DataFrame, least: float = 0.1) -> DataFrame:
+    """The documents that are kept, with all their columns.
+
+    Each row is judged by its own text, so null and repeated ids are no matter. Rows
+    stay where they are: none are joined or moved.
+    """
+    model = fit_quality(documents, labels)
+    if model is None:
+        return documents
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                read = pa.RecordBatch.from_arrays([batch["text"].cast(pa.binary()), *(batch[c].cast(pa.string()) for c in ("source", "lang"))],
+                                                  names=["text", "source", "lang"])
+                yield batch.filter(pa.array(shared.value.scores(read)[2] >= least))
+
+    return documents.mapInArrow(choose, documents.schema)
