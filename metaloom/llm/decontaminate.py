@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metaloom.llm.tables import keep
+from metaloom.llm.tables import ROW, keep, numbered
 
 # Lower-cases A-Z and blanks every ASCII byte that is neither digit nor letter.
 WORD_BYTES = bytes(
@@ -227,6 +227,11 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents without any passage of an evaluation item, with all their columns."""
-    dirty = find_contamination(documents, benchmark).where("contaminated").select("doc_id")
-    return documents.join(dirty, "doc_id", "left_anti").select(documents.columns)
+    """The documents without any passage of an evaluation item, with all their columns.
+
+    Each row is judged by its own text, so null and repeated ids are no matter.
+    """
+    rows = numbered(documents)
+    dirty = (find_contamination(rows.select(F.col(ROW).alias("doc_id"), "text"), benchmark)
+             .where("contaminated").select(F.col("doc_id").alias(ROW)))
+    return rows.join(dirty, ROW, "left_anti").select(documents.columns)

@@ -15,7 +15,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metaloom.llm.tables import keep, numbered
+from metaloom.llm.tables import ROW, keep, numbered
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
@@ -71,5 +71,5 @@ def drop_copies(documents: DataFrame, salts: int = 16) -> DataFrame:
     """
     rows = numbered(documents)
     # Written, so that a repeated task can't choose another one of equal rows.
-    kept = keep(_groups(_keyed(rows, "_row"), salts).select(F.col("keep_id").alias("_row")), "kept")
-    return rows.join(kept, "_row", "left_semi").select(documents.columns)
+    kept = keep(_groups(_keyed(rows, ROW), salts).select(F.col("keep_id").alias(ROW)), "kept")
+    return rows.join(kept, ROW, "left_semi").select(documents.columns)

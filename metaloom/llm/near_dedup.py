@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metaloom.llm.components import connected
-from metaloom.llm.tables import keep, numbered
+from metaloom.llm.tables import ROW, keep, numbered
 
 ROWS = 5
 BANDS = 32
@@ -329,8 +329,8 @@ def drop_near_duplicates(documents: DataFrame, length: int = 5, percent: int = 8
     their own text. A null doc_id counts as larger than all others.
     """
     rows = numbered(documents)
-    found = find_near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), length, percent)
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
-    kept = (found.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
-            .groupBy("component_id").agg(F.min(order).alias("first")).select("first._row"))
-    return rows.join(kept, "_row", "left_semi").select(documents.columns)
+    found = find_near_duplicates(rows.select(F.col(ROW).alias("doc_id"), "text"), length, percent)
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", ROW)
+    kept = (found.select(F.col("doc_id").alias(ROW), "component_id").join(rows.select(ROW, "doc_id"), ROW)
+            .groupBy("component_id").agg(F.min(order).alias("first")).select(f"first.{ROW}"))
+    return rows.join(kept, ROW, "left_semi").select(documents.columns)

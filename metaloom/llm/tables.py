@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from metaloom.session import run_folder
 
+# Tells rows apart; no column of a user's table should have this name.
+ROW = "_metaloom_row"
+
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
@@ -24,5 +27,5 @@ def keep(df: DataFrame, name: str) -> DataFrame:
 
 
 def numbered(df: DataFrame) -> DataFrame:
-    """``df`` with a column ``_row`` that tells even equal rows apart, however often it is read."""
-    return keep(df.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    """``df`` with a column ``ROW`` that tells even equal rows apart, however often it is read."""
+    return keep(df.withColumn(ROW, F.monotonically_increasing_id()), "rows")
