@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metaloom.llm.tables import ROW, keep, numbered
+from metaloom.llm.tables import ROW, keep
 
 # Lower-cases A-Z and blanks every ASCII byte that is neither digit nor letter.
 WORD_BYTES = bytes(
@@ -229,9 +229,10 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents without any passage of an evaluation item, with all their columns.
 
-    Each row is judged by its own text, so null and repeated ids are no matter.
+    Each row is judged by its own text, known by a 64-bit digest, so null and repeated ids
+    are no matter, and no second copy of the documents is written.
     """
-    rows = numbered(documents)
-    dirty = (find_contamination(rows.select(F.col(ROW).alias("doc_id"), "text"), benchmark)
-             .where("contaminated").select(F.col("doc_id").alias(ROW)))
-    return rows.join(dirty, ROW, "left_anti").select(documents.columns)
+    digest = F.xxhash64("text")
+    dirty = (find_contamination(documents.select(digest.alias("doc_id"), "text"), benchmark)
+             .where("contaminated").select(F.col("doc_id").alias(ROW)).distinct())
+    return documents.join(dirty, digest == dirty[ROW], "left_anti")
