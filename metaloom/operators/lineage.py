@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from metaloom.functions.joins import own_shuffle
 from metaloom.functions.names import qualified_name
 
 
@@ -38,5 +39,6 @@ def model_lineage(entries: DataFrame) -> DataFrame:
     uses = (entries.where(F.col("model_id").isNotNull())
             .groupBy("model_id", "page_qualified_name", "app_qualified_name")
             .agg(F.max("model_name").alias("model_name")))
-    return (uses.join(uses.groupBy("model_id").agg(F.count("*").alias("model_pages")), "model_id")
+    pages = uses.groupBy("model_id").agg(F.count("*").alias("model_pages"))
+    return (uses.join(own_shuffle(pages, "model_id"), "model_id")
             .select("model_id", "page_qualified_name", "app_qualified_name", "model_name", "model_pages"))

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from metaloom.functions.joins import own_shuffle
 from metaloom.functions.selection import scope_match
 from metaloom.functions.text import strip_ws
 
@@ -217,5 +218,5 @@ def suggest_descriptions(columns: DataFrame) -> DataFrame:
         F.min(F.struct(-F.col("support"), "comment")).alias("best"), F.sum("support").alias("described"))
     best = best.select("column_name", F.col("best.comment").alias("suggestion"),
                        (-F.col("best.col1")).alias("support"), "described")
-    return named.where(F.col("comment") == "").drop("comment").join(best, "column_name").select(
+    return named.where(F.col("comment") == "").drop("comment").join(own_shuffle(best, "column_name"), "column_name").select(
         *TABLE_KEYS, "column_name", "suggestion", "support", "described")
