@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from metaloom.functions.joins import own_shuffle
 from metaloom.llm.tables import keep
 
 
@@ -12,12 +13,12 @@ def _star(edges: DataFrame, larger: bool) -> DataFrame:
     """Tie each node's neighbours to the smallest node around it.
 
     With ``larger``, only neighbours above the node move; otherwise only those
-    below it, and the node itself. Aggregates combine within tasks, so a node with
-    a third of all edges is no heavier than others.
+    below it, and the node itself. Aggregates combine within tasks, and the join can
+    split a node with a third of all edges over several.
     """
     both = edges if not larger else edges.select(F.col("b").alias("a"), F.col("a").alias("b")).union(edges)
     smallest = both.groupBy("a").agg(F.least("a", F.min("b")).alias("root"))
-    moved = both.join(smallest, "a")
+    moved = both.join(own_shuffle(smallest, "a"), "a")
     if larger:
         return moved.where("b > a").select(F.col("b").alias("a"), F.col("root").alias("b")).distinct()
     ties = moved.select(F.col("b").alias("a"), F.col("root").alias("b"))

@@ -11,8 +11,8 @@ Jaccard similarity as if all coordinates were independent.
 Bands of coordinates propose pairs; the full shingle sets confirm them. Documents
 with the same set are one node from the start. Of each band's bucket, every
 member is first compared with the smallest one. What that joins needs no further
-comparison; then the members of a bucket that are still in different components are
-compared with each other, block by block, so no proposed link between different
+comparison; then the members of a bucket outside of its largest component are
+compared with all others, block by block, so no proposed link between different
 components is left out. Sketches and parity maps are compared inside the tasks, and
 only pairs that they leave open become rows.
 """
@@ -25,9 +25,10 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from metaloom.functions.joins import own_shuffle
 from metaloom.llm.components import connected
 from metaloom.llm.tables import ROW, keep, numbered
 
@@ -40,8 +41,8 @@ SLACK = 18
 # Bits of a set's parity map.
 PARITY = 2048
 
-# Members of a bucket that are compared with each other at once.
-BLOCK = 256
+# Members of a bucket on each side of a comparison.
+BLOCK = 1024
 
 # Bits of the map of wanted documents.
 SLOTS = 1 << 25
@@ -206,31 +207,49 @@ def _promising(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
             .mapInArrow(compare, "a bigint, b bigint"))
 
 
+def _crossed(members: DataFrame) -> DataFrame:
+    """Members of buckets, dealt out so that each meets every stray of its bucket in one place.
+
+    Strays are the members outside of the bucket's ``largest`` component. Blocks of
+    members (x) are crossed with blocks of strays (y). With few strays, the other
+    members are not copied at all.
+    """
+    def blocks(count: str) -> Column:
+        return F.ceil(F.col(count) / BLOCK).cast("int")
+
+    def one(count: str) -> Column:
+        return F.pmod(F.xxhash64("doc_id"), blocks(count)).cast("int")
+
+    def every(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), blocks(count) - 1))
+
+    def placed(rows: DataFrame, x: Column, y: Column, stray: bool) -> DataFrame:
+        return (rows.withColumn("x", x).withColumn("y", y)
+                .select("band", "x", "y", F.lit(stray).alias("stray"), "doc_id", "component",
+                        "n_shingles", "prints", "parity"))
+
+    return (placed(members, one("size"), every("n_strays"), False)
+            .union(placed(members.where("component <> largest"), every("size"), one("n_strays"), True)))
+
+
 def _still_apart(members: DataFrame, percent: int) -> DataFrame:
     """Pairs of a bucket in different components that nothing rules out yet.
 
-    ``members`` has band, size (of the bucket), doc_id, component, n_shingles, prints
-    and parity. A bucket is cut into blocks, and each two blocks meet in one place.
+    ``members`` has band, size (of the bucket), largest (its largest component), n_strays
+    (members outside of that), doc_id, component, n_shingles, prints and parity.
     """
-    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
-    met = (members.withColumn("own", F.pmod(F.xxhash64("doc_id"), blocks).cast("int"))
-           .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-           .select("band", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"),
-                   "own", "doc_id", "component", "n_shingles", "prints", "parity")
-           .repartition("band", "x", "y").sortWithinPartitions("band", "x", "y"))
+    met = _crossed(members).repartition("band", "x", "y").sortWithinPartitions("band", "x", "y")
     schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
-    def pairs(group: pa.Table, x: int, y: int) -> pa.RecordBatch:
-        own, ids, component, size = (group[c].to_numpy() for c in ("own", "doc_id", "component", "n_shingles"))
+    def pairs(group: pa.Table) -> pa.RecordBatch:
+        stray, ids, component, size = (group[c].to_numpy() for c in ("stray", "doc_id", "component", "n_shingles"))
         sides = size, _matrix(group["prints"], np.uint8), _matrix(group["parity"], np.uint64)
-        left, right = np.flatnonzero(own == x), np.flatnonzero(own == y)
+        left, right = np.flatnonzero(~stray), np.flatnonzero(stray)
         apart = component[left][:, None] != component[right]
         apart &= (np.minimum(size[left][:, None], size[right]) * 100
                   >= np.maximum(size[left][:, None], size[right]) * percent)
         i, j = np.nonzero(apart)
         i, j = left[i], right[j]
-        once = ids[i] > ids[j] if x == y else slice(None)
-        i, j = i[once], j[once]
         alike = np.concatenate([_may_link(tuple(x[i[k:k + 4096]] for x in sides),
                                           tuple(x[j[k:k + 4096]] for x in sides), percent)
                                 for k in range(0, max(1, len(i)), 4096)])
@@ -247,10 +266,10 @@ def _still_apart(members: DataFrame, percent: int) -> DataFrame:
             cuts = np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1
             # The last group may go on in the next batch.
             for start, end in zip(np.append(0, cuts[:-1]), cuts):
-                yield pairs(rows.slice(start, end - start), keys[1, start], keys[2, start])
+                yield pairs(rows.slice(start, end - start))
             waiting = rows.slice(cuts[-1] if len(cuts) else 0)
         if waiting is not None and len(waiting):
-            yield pairs(waiting, waiting["x"][0].as_py(), waiting["y"][0].as_py())
+            yield pairs(waiting)
 
     return met.mapInArrow(compare, "a bigint, b bigint").distinct()
 
@@ -282,14 +301,14 @@ def find_near_duplicates(documents: DataFrame, length: int = 5, percent: int = 8
     """
     sketches = keep(sketch_documents(documents, length), "sketches")
     full = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    classes = full.groupBy("set_id").agg(F.min("doc_id").alias("node"))
+    classes = own_shuffle(full.groupBy("set_id").agg(F.min("doc_id").alias("node")), "set_id")
     members = full.select("doc_id", "set_id").join(classes, "set_id").select("doc_id", "node")
     nodes = keep(full.join(classes.select(F.col("node").alias("doc_id"), "set_id"),
                            ["doc_id", "set_id"], "left_semi"), "nodes")
 
     banded = nodes.select("doc_id", F.explode("bands").alias("band"))
     buckets = banded.groupBy("band").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last"))
-    banded = keep(banded.join(buckets.where("b < last").drop("last"), "band"), "buckets")
+    banded = keep(banded.join(own_shuffle(buckets.where("b < last").drop("last"), "band"), "band"), "buckets")
     stars = keep(_promising(banded.where("doc_id > b").select(F.col("doc_id").alias("a"), "b").distinct(),
                             nodes, percent), "pairs")
     texts = documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary"))
@@ -305,10 +324,12 @@ def find_near_duplicates(documents: DataFrame, length: int = 5, percent: int = 8
     # Pairs of a bucket whose members are still apart.
     labelled = (banded.join(joined, banded["doc_id"] == joined["node"], "left")
                 .select("band", "doc_id", F.coalesce("component", "doc_id").alias("component")))
-    mixed = (labelled.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most"),
-                                          F.count("*").alias("size"))
-             .where("least < most").select("band", "size"))
-    members_apart = (labelled.join(mixed, "band")
+    mixed = (labelled.groupBy("band", "component").agg(F.count("*").alias("n"))
+             .groupBy("band").agg(F.max(F.struct("n", "component")).alias("largest"), F.sum("n").alias("size"))
+             .where("largest.n < size")
+             .select("band", "size", (F.col("size") - F.col("largest.n")).alias("n_strays"),
+                     F.col("largest.component").alias("largest")))
+    members_apart = (labelled.join(own_shuffle(mixed, "band"), "band")
                      .join(nodes.select("doc_id", "n_shingles", "prints", "parity"), "doc_id"))
     rest = keep(_still_apart(members_apart, percent).join(stars, ["a", "b"], "left_anti"), "pairs")
     if not rest.isEmpty():

@@ -92,12 +92,25 @@ def test_near_duplicates_equal_brute_force(spark, corpus, monkeypatch, block):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in rows} == near_expected(corpus, 4, 80)
 
 
+MEMBERS = ("band bigint, size bigint, largest bigint, n_strays bigint, doc_id bigint, component bigint, "
+           "n_shingles bigint, prints binary, parity binary")
+
+
+def test_a_large_bucket_with_few_strays_is_not_copied(spark):
+    n = 10 * near_dedup.BLOCK
+    members = spark.range(n).selectExpr(
+        "1L band", f"{n}L size", "0L largest", "2L n_strays", "id doc_id", "if(id < 2, id + 1, 0L) component",
+        "10L n_shingles", "X'00' prints", "X'00' parity")
+    crossed = near_dedup._crossed(members)
+    assert crossed.count() == n + 2 * 10
+    assert crossed.groupBy("x", "y").count().agg({"count": "max"}).first()[0] < 2 * near_dedup.BLOCK
+
+
 def test_members_of_a_bucket_that_only_meet_each_other_are_compared(spark):
     """Two similar documents whose bucket has a smaller, unlike leader."""
     same, other = bytes(160), bytes(range(160))
-    rows = [(1, 3, i, i, 10, other if i == 1 else same, bytes(256)) for i in (1, 2, 3)]
-    members = spark.createDataFrame(rows, "band bigint, size bigint, doc_id bigint, component bigint, "
-                                          "n_shingles bigint, prints binary, parity binary")
+    rows = [(1, 3, 1, 2, i, i, 10, other if i == 1 else same, bytes(256)) for i in (1, 2, 3)]
+    members = spark.createDataFrame(rows, MEMBERS)
     assert [tuple(r) for r in near_dedup._still_apart(members, 80).collect()] == [(3, 2)]
 
 
