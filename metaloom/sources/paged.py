@@ -16,7 +16,12 @@ Pages are fetched on executors, so the read is parallel and bounded by the
 number of partitions (the only rate limit). Failed responses are retried with
 exponential backoff and then fail the task. The URL is a template with
 ``{offset}`` and ``{limit}`` placeholders; any scheme ``urllib`` opens works,
-including ``file://`` page files.
+including ``file://`` page files, and folders that Spark's text writer left there.
+
+Filters can reach the listing: ``filterParams`` names the request parameter for a
+column, and ``column = value`` is then sent along with every request, so that only
+matching items are paged. Spark still applies the filter to what comes back, so a
+listing that ignores the parameter, or compares more loosely, gives the same rows.
 
 Retries and repeated actions fetch again, so land the result (raw zone) before
 deriving several outputs from it. A listing that shifts while it is read can
@@ -26,18 +31,19 @@ return an item twice; callers remove repeats by key.
 from __future__ import annotations
 
 import json
+import os
 import sys
 import time
 import urllib.error
 import urllib.parse
 import urllib.request
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.datasource import DataSource, DataSourceReader, EqualTo, Filter, InputPartition
 
 FORMAT = "paged_listing"
 
@@ -51,6 +57,20 @@ def _permanent(exc: Exception) -> bool:
     return isinstance(exc, (FileNotFoundError, json.JSONDecodeError))
 
 
+def _open(req: urllib.request.Request, timeout: float) -> bytes:
+    """The body of an answer; of a local folder, that of the data files in it."""
+    folder = urllib.request.url2pathname(req.selector) if req.type == "file" else ""
+    if not os.path.isdir(folder):
+        with urllib.request.urlopen(req, timeout=timeout) as resp:
+            return resp.read()
+    body = b""
+    for name in sorted(os.listdir(folder)):
+        if not name.startswith(("_", ".")):
+            with open(os.path.join(folder, name), "rb") as part:
+                body += part.read()
+    return body
+
+
 def fetch_page(url: str, headers: dict[str, str], retries: int, backoff: float,
                timeout: float) -> dict:
     """GET one page as JSON, retrying transient failures with exponential backoff."""
@@ -58,8 +78,7 @@ def fetch_page(url: str, headers: dict[str, str], retries: int, backoff: float,
     while True:
         try:
             req = urllib.request.Request(url, headers=headers)
-            with urllib.request.urlopen(req, timeout=timeout) as resp:
-                body = resp.read()
+            body = _open(req, timeout)
             return json.loads(body) if body.strip() else {}
         except Exception as exc:
             attempt += 1
@@ -107,6 +126,8 @@ class PagedListingReader(DataSourceReader):
         self.items_key = options.get("itemsKey", "items")
         self.total_path = options.get("totalPath", "paging.totalItemCount")
         self.headers = json.loads(options.get("headers", "{}"))
+        self.filter_params = json.loads(options.get("filterParams", "{}"))
+        self.conditions: dict[str, str] = {}
         self.retries = int(options.get("retries", "3"))
         self.backoff = float(options.get("backoffSeconds", "1.0"))
         self.timeout = float(options.get("timeoutSeconds", "300"))
@@ -115,6 +136,9 @@ class PagedListingReader(DataSourceReader):
 
     def _get(self, offset: int) -> dict:
         url = self.url.format(offset=offset, limit=self.page_size)
+        if self.conditions:
+            url += ("&" if "?" in url else "?") + urllib.parse.urlencode(
+                self.conditions, quote_via=urllib.parse.quote)
         return fetch_page(url, self.headers, self.retries, self.backoff, self.timeout)
 
     def partitions(self):
@@ -150,6 +174,20 @@ class PagedListingReader(DataSourceReader):
             page_no += self.partitions_wanted
 
 
+class FilteredListingReader(PagedListingReader):
+    """Sends equality filters on the columns of ``filterParams`` to the listing."""
+
+    def pushFilters(self, filters: list[Filter]) -> Iterable[Filter]:
+        for condition in filters:
+            if isinstance(condition, EqualTo) and isinstance(condition.value, (str, int)):
+                param = self.filter_params.get(".".join(condition.attribute))
+                value = condition.value
+                if param:
+                    # Two different values for one column match nothing, whichever is sent.
+                    self.conditions[param] = str(value).lower() if isinstance(value, bool) else str(value)
+            yield condition
+
+
 class PagedListing(DataSource):
     """``spark.read.format("paged_listing").schema(...).option("url", ...).load()``."""
 
@@ -161,7 +199,9 @@ class PagedListing(DataSource):
         raise ValueError("the paged listing needs a declared schema: .schema(...)")
 
     def reader(self, schema: T.StructType) -> DataSourceReader:
-        return PagedListingReader(schema, self.options)
+        # Spark refuses readers that take filters unless the session allows it.
+        filtered = self.options.get("filterParams", "{}") != "{}"
+        return (FilteredListingReader if filtered else PagedListingReader)(schema, self.options)
 
 
 def register(spark: SparkSession) -> None:
@@ -175,31 +215,45 @@ def register(spark: SparkSession) -> None:
 
 
 def _read(spark: SparkSession, url: str, schema: T.StructType, mode: str, page_size: int,
-          partitions: int, headers: dict[str, str] | None, retries: int) -> DataFrame:
+          partitions: int, headers: dict[str, str] | None, retries: int,
+          where: Column | str | None, filter_params: dict[str, str] | None) -> DataFrame:
     register(spark)
-    return (spark.read.format(FORMAT).schema(schema)
+    if filter_params:
+        spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
+    rows = (spark.read.format(FORMAT).schema(schema)
             .option("url", url).option("mode", mode).option("pageSize", str(page_size))
             .option("partitions", str(partitions)).option("headers", json.dumps(headers or {}))
-            .option("retries", str(retries))
+            .option("retries", str(retries)).option("filterParams", json.dumps(filter_params or {}))
             .load())
+    return rows if where is None else rows.where(where)
 
 
 def scan_paged_total(spark: SparkSession, url: str, schema: T.StructType, page_size: int = 100,
                      partitions: int = 4, headers: dict[str, str] | None = None,
-                     retries: int = 3) -> DataFrame:
-    """Read a listing by offset pages until the reported total."""
-    return _read(spark, url, schema, "total", page_size, partitions, headers, retries)
+                     retries: int = 3, where: Column | str | None = None,
+                     filter_params: dict[str, str] | None = None) -> DataFrame:
+    """Read a listing by offset pages until the reported total.
+
+    ``where`` keeps only some items. Its equalities on columns of ``filter_params``
+    (column to request parameter) are sent to the listing, as are later filters.
+    """
+    return _read(spark, url, schema, "total", page_size, partitions, headers, retries, where,
+                 filter_params)
 
 
 def scan_paged_until_empty(spark: SparkSession, url: str, schema: T.StructType, key: str,
                            page_size: int = 100, lanes: int = 4, latest_by: str | None = None,
-                           headers: dict[str, str] | None = None, retries: int = 3) -> DataFrame:
+                           headers: dict[str, str] | None = None, retries: int = 3,
+                           where: Column | str | None = None,
+                           filter_params: dict[str, str] | None = None) -> DataFrame:
     """Read a listing by offset pages until an empty page, across lanes; remove repeats.
 
     Repeats of ``key`` keep the row with the greatest ``latest_by`` when given
-    (an aggregate, combined per task before the shuffle), else any one row.
+    (an aggregate, combined per task before the shuffle), else any one row. ``where``
+    applies before that, and reaches the listing as in ``scan_paged_total``.
     """
-    rows = _read(spark, url, schema, "until_empty", page_size, lanes, headers, retries)
+    rows = _read(spark, url, schema, "until_empty", page_size, lanes, headers, retries, where,
+                 filter_params)
     if latest_by is None:
         return rows.dropDuplicates([key])
     others = [c for c in schema.fieldNames() if c not in (key, latest_by)]

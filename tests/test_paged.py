@@ -71,6 +71,36 @@ def test_until_empty_keeps_latest_repeat(spark, scratch):
     assert sorted((r["guid"], r["n"]) for r in df.collect()) == [("a", 5), ("b", 1)]
 
 
+def test_equality_filters_are_sent_to_the_listing(spark, scratch):
+    # Made-up listing that answers only requests with the parameter; one item does not match.
+    os.makedirs(scratch, exist_ok=True)
+    for offset, found in ((0, items(7, 8) + items(1, 2)), (2, items(7, 8))):
+        with open(os.path.join(scratch, f"page-{offset}?id=g7"), "w") as fh:
+            json.dump({"items": found, "paging": {"totalItemCount": 3}}, fh)
+    url = "file://" + scratch + "/page-{offset}"
+    df = scan_paged_total(spark, url, SCHEMA, page_size=2, retries=0, where="guid = 'g7' AND n > 0",
+                          filter_params={"guid": "id"})
+    assert [r["n"] for r in df.collect()] == [7, 7]
+    later = scan_paged_total(spark, url, SCHEMA, page_size=2, retries=0, filter_params={"guid": "id"})
+    assert later.where("guid = 'g7'").count() == 2
+
+
+def test_filters_without_a_parameter_stay_with_spark(spark, scratch):
+    url = write_pages(scratch, {0: {"items": items(0, 3)}, 3: {"items": []}})
+    df = scan_paged_until_empty(spark, url, SCHEMA, key="guid", page_size=3, lanes=1, retries=0,
+                                where="n = 2", filter_params={"guid": "id"})
+    assert [r["guid"] for r in df.collect()] == ["g2"]
+
+
+def test_pages_written_by_spark_are_read_from_their_folders(spark, scratch):
+    pages = [(0, json.dumps({"items": items(0, 2), "paging": {"totalItemCount": 3}})),
+             (2, json.dumps({"items": items(2, 3)}))]
+    (spark.createDataFrame(pages, "offset int, body string")
+     .write.mode("append").partitionBy("offset").text(scratch))
+    df = scan_paged_total(spark, "file://" + scratch + "/offset={offset}", SCHEMA, page_size=2, retries=0)
+    assert sorted(r["n"] for r in df.collect()) == [0, 1, 2]
+
+
 def test_detail_lookup_hits_misses_and_failures(spark, scratch):
     from metaloom.operators.hierarchy import enrich_pages
     from metaloom.sources.paged import fetch_page_details
