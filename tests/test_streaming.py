@@ -1,15 +1,17 @@
 import datetime as dt
+from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from metaloom.functions.times import iso_literal_millis
 from metaloom.operators import runs as rn
-from metaloom.schemas import TABLE_UPDATES
+from metaloom.schemas import TABLE_UPDATES, WORKFLOW_RUNS
 from metaloom.sinks.archive import read_archive
 from metaloom.sources.tables import read_table
-from metaloom.streaming.run_archive import read_run_stream, stream_run_archive
+from metaloom.streaming.run_archive import read_run_stream, stream_run_archive, stream_run_archive_job
 from metaloom.streaming.stale_watch import _latest_per_batch, read_update_stream, start_stale_watch
 from tests.oracle import sf_dir
 
@@ -47,6 +49,19 @@ def test_stream_archive_matches_batch_across_restart(spark, scratch):
     assert got == expected_archive(runs_df)
 
 
+def test_stream_archive_reads_a_table_of_one_file_or_many(spark, scratch):
+    at = dt.datetime(2024, 1, 5)
+    runs = spark.createDataFrame([(f"r{i}", "SUCCESS", f"2024-01-0{i}T00:00:00Z", "{}", at) for i in (1, 2, 3)],
+                                 WORKFLOW_RUNS)
+    runs.repartition(3).write.parquet(f"{scratch}/many/workflow_runs.parquet")
+    runs.repartition(3).write.parquet(f"{scratch}/many/other.parquet")
+    (Path(scratch) / "one").mkdir()
+    pq.write_table(runs.toArrow(), f"{scratch}/one/workflow_runs.parquet")
+    for tables in ("many", "one"):
+        got = stream_run_archive_job(spark, f"{scratch}/{tables}").collect()
+        assert sorted((r["id"], r["run_date"]) for r in got) == [(f"r{i}", f"2024-01-0{i}") for i in (1, 2, 3)]
+
+
 def test_stale_watch_agrees_with_batch_at_final_watermark(spark, scratch):
     updates = read_table(spark, sf_dir("sf0.001"), "table_updates")
     landing = f"{scratch}/landing"
