@@ -115,7 +115,11 @@ def _views(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """Both views of documents with columns text, source and lang."""
     texts = [text.as_py() or b"" for text in batch["text"]]
     about = zip(texts, batch["source"].to_pylist(), batch["lang"].to_pylist())
-    return (np.stack([np.append(text_view(t), np.float32(1)) for t in texts]), np.stack([page_view(*a) for a in about]))
+    # Filled in place: a list of rows would take as much memory again, which a worker keeps.
+    words = np.ones((len(texts), TEXT_BUCKETS + 1), np.float32)
+    for row, text in zip(words, texts):
+        row[:-1] = text_view(text)
+    return words, np.stack([page_view(*a) for a in about])
 
 
 def _columns(documents: DataFrame, *more: str) -> DataFrame:

@@ -3,9 +3,11 @@
 import datetime as dt
 import os
 import random
+import tracemalloc
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -116,6 +118,19 @@ def test_records_round_trip_and_damage(spark, scratch, tokenizer):
         records.unframe(content[:one.offset + 14] + b"?" + content[one.offset + 15:], one.offset)
 
 
+def test_views_of_documents_are_held_once():
+    n = 2000
+    batch = pa.record_batch([pa.array([b"text %d" % i for i in range(n)]), pa.array(["web"] * n), pa.array(["en"] * n)],
+                            names=["text", "source", "lang"])
+    tracemalloc.start()
+    try:
+        words, _ = quality._views(batch)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 1.5 * words.nbytes
+
+
 def test_quality_on_held_out_documents(spark):
     rng = random.Random(4)
     word = lambda: rng.choice("the of and river stone house letter morning".split())
